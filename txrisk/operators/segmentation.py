@@ -21,7 +21,7 @@ from txrisk.functions.ranking import rank_rows
 from txrisk.schema import KEY
 
 RFM = ["Recency", "Frequency", "Monetary"]
-Z = ["z_Recency", "z_Frequency", "z_Monetary"]
+Z = ["z_recency", "z_frequency", "z_monetary"]
 _SUM_TYPE = "decimal(38,18)"
 
 
