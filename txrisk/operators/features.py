@@ -32,6 +32,7 @@ def _summary_aggs() -> list[Column]:
         F.max(ts).alias("last_transaction_time"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("rows"),
+        F.max((F.col("FraudResult") == 1).cast("int")).alias("has_fraud"),
     ]
 
 
