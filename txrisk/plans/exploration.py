@@ -22,6 +22,55 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ProductCategory) AS INTEG
 FROM txn_log WHERE ProductCategory IS NOT NULL GROUP BY ProductCategory
 """
 
+# Value and Amount parsed with the export grammar, every row kept.
+_PARSED_VALUES_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_replace(Value, '^\s+|\s+$', '', 'g') AS _v, regexp_replace(Amount, '^\s+|\s+$', '', 'g') AS _a
+  FROM txn_log
+), vals AS (
+  SELECT FraudResult, CountryCode, PricingStrategy,
+    CASE WHEN regexp_full_match(_v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(_v AS DOUBLE)
+         WHEN regexp_full_match(lower(_v), '[+-]?(inf|infinity)') THEN CASE WHEN _v LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END AS Value,
+    CASE WHEN regexp_full_match(_a, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(_a AS DOUBLE)
+         WHEN regexp_full_match(lower(_a), '[+-]?(inf|infinity)') THEN CASE WHEN _a LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END AS Amount
+  FROM p
+)
+"""
+
+DESCRIBE_NUMERIC_SQL = _PARSED_VALUES_SQL + """
+, long AS (
+  SELECT 'Amount' AS column_name, Amount AS v FROM vals UNION ALL
+  SELECT 'Value', Value FROM vals UNION ALL
+  SELECT 'CountryCode', CountryCode::DOUBLE FROM vals UNION ALL
+  SELECT 'PricingStrategy', PricingStrategy::DOUBLE FROM vals UNION ALL
+  SELECT 'FraudResult', FraudResult::DOUBLE FROM vals
+)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long WHERE isfinite(v) GROUP BY column_name
+"""
+
+VALUE_HISTOGRAM_SQL = _PARSED_VALUES_SQL + """
+, f AS (SELECT Value AS v FROM vals WHERE isfinite(Value))
+, r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS a,
+               CASE WHEN min(v) = max(v) THEN min(v) + 0.5 ELSE max(v) END AS b FROM f)
+, bins AS (SELECT i::INTEGER AS bin, a + i * (b - a) / 50 AS lower, a + (i + 1) * (b - a) / 50 AS upper FROM r, range(50) t(i))
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM f WHERE (f.v >= lower OR bin = 0) AND (f.v < upper OR bin = 49)) AS count
+FROM bins
+"""
+
+BOX_STATS_SQL = _PARSED_VALUES_SQL + """
+, f AS (SELECT FraudResult, Value AS v FROM vals WHERE isfinite(Value))
+, q AS (SELECT FraudResult, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+               quantile_cont(v, 0.75) AS q3 FROM f GROUP BY 1)
+, w AS (SELECT q.*, (SELECT min(v) FROM f WHERE f.FraudResult = q.FraudResult AND v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+               (SELECT max(v) FROM f WHERE f.FraudResult = q.FraudResult AND v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker FROM q)
+SELECT FraudResult, n, q1, median, q3, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM f WHERE f.FraudResult = w.FraudResult AND (v < lower_whisker OR v > upper_whisker)) AS outliers
+FROM w
+"""
+
 CHANNEL_COUNTS_SQL = """
 SELECT ChannelId AS channel, count(*) AS count FROM txn_log WHERE ChannelId IS NOT NULL GROUP BY ChannelId
 """
