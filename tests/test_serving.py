@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
-from txrisk.functions.request_body import parsed_features, rejection_reasons
+from txrisk.functions.request_body import with_request_fields
 from txrisk.operators import metrics, scoring
 from txrisk.plans import serving as sv
 
@@ -34,8 +34,7 @@ def test_request_body_rules(spark):
         ' "std_amount_WOE": 0, "avg_transaction_hour_WOE": 0, "mode_transaction_month_WOE": 0}',
     ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    feats = parsed_features(F.col("body"))
-    rows = df.select(rejection_reasons(F.col("body")).alias("r"), *[c.alias(n) for n, c in feats.items()]).collect()
+    rows = with_request_fields(df).withColumnRenamed("reasons", "r").collect()
     assert rows[0]["r"] == [
         "average_amount_WOE:not_finite",
         "std_amount_WOE:missing",

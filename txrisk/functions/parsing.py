@@ -56,7 +56,11 @@ def parse_number(c: Column) -> Column:
 
     NaN never comes out: the NaN spellings are missing-value tokens.
     """
-    s = strip_ws(c)
+    return parse_number_text(strip_ws(c))
+
+
+def parse_number_text(s: Column) -> Column:
+    """As :func:`parse_number`, for text already stripped of surrounding white space."""
     return (
         F.when(s.rlike(DECIMAL_NUMBER_RE), s.try_cast("double"))
         .when(
@@ -78,11 +82,17 @@ def parse_wallclock(c: Column) -> Column:
     with optional fraction and optional ``Z`` / ``+hh:mm`` (dropped).  Impossible
     dates and any other layout give null.
     """
-    s = strip_ws(c)
-    day = F.regexp_extract(s, WALLCLOCK_RE, 1)
-    clock = F.regexp_extract(s, WALLCLOCK_RE, 2)
-    text = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
-    return F.when(s.rlike(WALLCLOCK_RE), text.try_cast("timestamp_ntz")).otherwise(
+    return parse_wallclock_text(strip_ws(c))
+
+
+def parse_wallclock_text(s: Column) -> Column:
+    """As :func:`parse_wallclock`, for text already stripped of surrounding white space.
+
+    A matching text is rewritten to ``date time`` (the zone designator dropped)
+    and cast; a date alone casts to midnight.
+    """
+    canonical = F.trim(F.regexp_replace(s, WALLCLOCK_RE, "$1 $2"))
+    return F.when(s.rlike(WALLCLOCK_RE), canonical.try_cast("timestamp_ntz")).otherwise(
         F.lit(None).cast("timestamp_ntz")
     )
 

@@ -4,55 +4,69 @@ The body is parsed once into ``map<string, variant>``, which keeps each
 field's JSON type (number, string, null, array, ...) and accepts ``NaN`` and
 ``Infinity`` as numbers.  Malformed text and JSON that is not an object parse
 to a null map.  Everything stays in JVM expressions.
+
+The map and the per-field pieces are added as separate projections: inside
+``CASE WHEN`` branches Spark does not reuse common subexpressions, so building
+every condition straight from the body would parse it dozens of times per row.
+Catalyst keeps such projections apart because their expressions are not cheap
+to repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import DECIMAL_NUMBER_RE, strip_ws
 from txrisk.schema import WOE_FEATURES
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+MALFORMED = "body:malformed"
 
 
 def body_map(body: Column) -> Column:
     return F.from_json(body, "map<string,variant>", {"allowNonNumericNumbers": "true"})
 
 
-def _field(m: Column, name: str) -> dict[str, Column]:
-    v = F.element_at(m, F.lit(name))
-    kind = F.schema_of_variant(v)
-    is_number = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
-    text = F.try_variant_get(v, "$", "string")
-    numeric_text = (kind == "STRING") & strip_ws(text).rlike(DECIMAL_NUMBER_RE)
-    value = (
-        F.when(is_number, F.try_variant_get(v, "$", "double"))
-        .when(numeric_text, strip_ws(text).try_cast("double"))
+def with_request_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """Adds the six features, ``parse_error`` and ``reasons`` (empty when valid)."""
+    n = range(len(WOE_FEATURES))
+    out = df.withColumn("_bm", body_map(F.col(body)))
+    out = out.withColumns({f"_v{i}": F.element_at(F.col("_bm"), F.lit(WOE_FEATURES[i])) for i in n})
+    out = out.withColumns(
+        {
+            **{f"_k{i}": F.schema_of_variant(F.col(f"_v{i}")) for i in n},
+            **{f"_t{i}": strip_ws(F.try_variant_get(F.col(f"_v{i}"), "$", "string")) for i in n},
+        }
     )
-    missing = v.isNull() | F.is_variant_null(v)
-    return {"value": value, "missing": missing, "usable": is_number | numeric_text}
-
-
-def parsed_features(body: Column) -> dict[str, Column]:
-    """Column per WoE feature (null unless a number or numeric string), and parse_error."""
-    m = body_map(body)
-    out = {name: _field(m, name)["value"] for name in WOE_FEATURES}
-    out["parse_error"] = m.isNull()
-    return out
-
-
-def rejection_reasons(body: Column) -> Column:
-    """Every reason a request cannot be scored, in field order; empty when valid."""
-    m = body_map(body)
+    cols = {}
+    for i in n:
+        kind, text, v = F.col(f"_k{i}"), F.col(f"_t{i}"), F.col(f"_v{i}")
+        is_number = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
+        numeric_text = (kind == "STRING") & text.rlike(DECIMAL_NUMBER_RE)
+        cols[f"_x{i}"] = F.when(is_number, F.try_variant_get(v, "$", "double")).when(
+            numeric_text, text.try_cast("double")
+        )
+        cols[f"_miss{i}"] = v.isNull() | F.is_variant_null(v)
+        cols[f"_use{i}"] = is_number | numeric_text
+    out = out.withColumns(cols)
     reasons = []
-    for name in WOE_FEATURES:
-        f = _field(m, name)
-        nonfinite = F.isnan(f["value"]) | (F.abs(f["value"]) == F.lit(float("inf")))
+    for i, name in enumerate(WOE_FEATURES):
+        x = F.col(f"_x{i}")
+        nonfinite = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
         reasons.append(
-            F.when(f["missing"], F.lit(f"{name}:missing"))
-            .when(~f["usable"], F.lit(f"{name}:not_a_number"))
+            F.when(F.col(f"_miss{i}"), F.lit(f"{name}:missing"))
+            .when(~F.col(f"_use{i}"), F.lit(f"{name}:not_a_number"))
             .when(nonfinite, F.lit(f"{name}:not_finite"))
         )
-    return F.when(m.isNull(), F.array(F.lit("body:malformed"))).otherwise(F.array_compact(F.array(*reasons)))
+    out = out.withColumns(
+        {
+            **{name: F.col(f"_x{i}") for i, name in enumerate(WOE_FEATURES)},
+            "parse_error": F.col("_bm").isNull(),
+            "reasons": F.when(F.col("_bm").isNull(), F.array(F.lit(MALFORMED))).otherwise(
+                F.array_compact(F.array(*reasons))
+            ),
+        }
+    )
+    internal = ["_bm"] + [f"_{p}{i}" for p in ("v", "k", "t", "x", "miss", "use") for i in n]
+    return out.drop(*internal)

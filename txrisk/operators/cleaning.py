@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txrisk.functions.parsing import parse_number, parse_wallclock
+from txrisk.functions.parsing import parse_number_text, parse_wallclock_text, strip_ws
+from txrisk.functions.rows import keep_where
 from txrisk.schema import TXN_COLUMNS, TXN_LOG_SCHEMA
 
 CLEAN_SCHEMA = T.StructType(
@@ -37,27 +38,42 @@ QUARANTINE_COLUMNS = [
 ]
 
 _PARSED_VALUE = "_parsed_value"
+_PARSED_AMOUNT = "_parsed_amount"
 _PARSED_TIME = "_parsed_time"
 
 
-def coerce_columns(raw: DataFrame) -> DataFrame:
-    """Value, Amount and TransactionStartTime parsed; other columns unchanged."""
-    return raw.withColumns(
+def _tagged(raw: DataFrame) -> DataFrame:
+    """Adds parsed Value, Amount and time.
+
+    The text is stripped in one projection and parsed in the next, so each
+    stripped text is computed once and reused by every branch of the parse.
+    """
+    stripped = raw.withColumns(
         {
-            "Amount": parse_number(F.col("Amount")),
-            "Value": parse_number(F.col("Value")),
-            "TransactionStartTime": parse_wallclock(F.col("TransactionStartTime")),
+            "_value_text": strip_ws(F.col("Value")),
+            "_amount_text": strip_ws(F.col("Amount")),
+            "_time_text": strip_ws(F.col("TransactionStartTime")),
         }
     )
+    return stripped.withColumns(
+        {
+            _PARSED_VALUE: parse_number_text(F.col("_value_text")),
+            _PARSED_AMOUNT: parse_number_text(F.col("_amount_text")),
+            _PARSED_TIME: parse_wallclock_text(F.col("_time_text")),
+        }
+    ).drop("_value_text", "_amount_text", "_time_text")
 
 
-def _tagged(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
+def coerce_columns(raw: DataFrame) -> DataFrame:
+    """Value, Amount and TransactionStartTime parsed; other columns unchanged."""
+    tagged = _tagged(raw)
+    return tagged.withColumns(
         {
-            _PARSED_VALUE: parse_number(F.col("Value")),
-            _PARSED_TIME: parse_wallclock(F.col("TransactionStartTime")),
+            "Amount": F.col(_PARSED_AMOUNT),
+            "Value": F.col(_PARSED_VALUE),
+            "TransactionStartTime": F.col(_PARSED_TIME),
         }
-    )
+    ).drop(_PARSED_VALUE, _PARSED_AMOUNT, _PARSED_TIME)
 
 
 def _usable(df: DataFrame):
@@ -71,13 +87,13 @@ def _usable(df: DataFrame):
 def clean_rows(raw: DataFrame) -> DataFrame:
     """The usable export rows, typed; repeats, negatives and infinities kept."""
     tagged = _tagged(raw)
-    return tagged.filter(_usable(tagged)).select(
+    return keep_where(tagged, _usable(tagged)).select(
         *[
             F.col(_PARSED_VALUE).alias("Value")
             if c == "Value"
             else F.col(_PARSED_TIME).alias("TransactionStartTime")
             if c == "TransactionStartTime"
-            else parse_number(F.col("Amount")).alias("Amount")
+            else F.col(_PARSED_AMOUNT).alias("Amount")
             if c == "Amount"
             else F.col(c)
             for c in TXN_COLUMNS
@@ -95,7 +111,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
             F.when(F.col(_PARSED_TIME).isNull(), F.lit("bad_time")),
         )
     )
-    return tagged.filter(~_usable(tagged)).select(
+    return keep_where(tagged, ~_usable(tagged)).select(
         "TransactionId",
         "CustomerId",
         "Value",

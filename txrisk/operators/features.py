@@ -19,7 +19,7 @@ from txrisk.schema import KEY
 DAY_MICROS = 86_400_000_000
 
 
-def _summary_aggs() -> list[Column]:
+def _summary_aggs(columns: list[str]) -> list[Column]:
     value = F.col("Value")
     ts = F.col("TransactionStartTime")
     return [
@@ -32,13 +32,14 @@ def _summary_aggs() -> list[Column]:
         F.max(ts).alias("last_transaction_time"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.max((F.col("FraudResult") == 1).cast("int")).alias("has_fraud"),
-    ]
+    ] + (
+        [F.max((F.col("FraudResult") == 1).cast("int")).alias("has_fraud")] if "FraudResult" in columns else []
+    )
 
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """One row per customer with every feature the jobs need."""
-    return clean.groupBy(KEY).agg(*_summary_aggs())
+    return clean.groupBy(KEY).agg(*_summary_aggs(clean.columns))
 
 
 def customer_aggregates(summary: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.request_body import parsed_features, rejection_reasons
+from txrisk.functions.request_body import with_request_fields
+from txrisk.functions.rows import keep_where
 from txrisk.operators import metrics, registry, scoring
 from txrisk.operators.scoring import LinearRiskScorer, resolve_model
 from txrisk.plans.customers import customer_aggregates as customer_aggregates_job
@@ -99,20 +100,18 @@ def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    req = read_score_requests(spark, folder)
-    cols = parsed_features(F.col("body"))
-    return req.select("request_id", "received_at", *[c.alias(n) for n, c in cols.items()])
+    req = with_request_fields(read_score_requests(spark, folder))
+    return req.select("request_id", "received_at", *WOE_FEATURES, "parse_error")
 
 
 def validate_features(spark: SparkSession, folder: str) -> DataFrame:
-    req = read_score_requests(spark, folder)
-    reasons = rejection_reasons(F.col("body"))
-    return req.select("request_id", "received_at", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
+    req = with_request_fields(read_score_requests(spark, folder))
+    return req.select("request_id", "received_at", (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
 def request_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    req = read_score_requests(spark, folder)
-    reasons = rejection_reasons(F.col("body"))
+    req = with_request_fields(read_score_requests(spark, folder))
+    reasons = F.col("reasons")
     tagged = req.select(
         "request_id", "source",
         F.explode(F.when(F.size(reasons) == 0, F.array(F.lit("ok"))).otherwise(reasons)).alias("reason"),
@@ -124,14 +123,10 @@ def request_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_requests_frame(requests: DataFrame, model: scoring.RegisteredModel) -> tuple[DataFrame, DataFrame]:
     """(scores of valid requests, rejected requests with reasons)."""
-    reasons = rejection_reasons(F.col("body"))
-    feats = parsed_features(F.col("body"))
-    checked = requests.withColumn("reasons", reasons)
-    valid = checked.filter(F.size("reasons") == 0).select(
-        "request_id", "received_at", *[feats[n].alias(n) for n in WOE_FEATURES]
-    )
+    checked = with_request_fields(requests)
+    valid = keep_where(checked, F.size("reasons") == 0).select("request_id", "received_at", *WOE_FEATURES)
     scores = scoring.score(valid, model, ["request_id", "received_at"])
-    rejected = checked.filter(F.size("reasons") > 0).select(
+    rejected = keep_where(checked, F.size("reasons") > 0).select(
         "request_id", "received_at", "source", "body", "reasons"
     )
     return scores, rejected

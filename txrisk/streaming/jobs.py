@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.request_body import parsed_features, rejection_reasons
+from txrisk.functions.request_body import with_request_fields
+from txrisk.functions.rows import keep_where
 from txrisk.operators import cleaning, scoring
 from txrisk.schema import KEY, SCORE_REQUESTS_SCHEMA, TXN_LOG_SCHEMA, WOE_FEATURES
 
@@ -89,18 +90,14 @@ def txn_hourly_counts_stream(
 
 def _score_outputs(model: scoring.RegisteredModel):
     def scores(batch: DataFrame) -> DataFrame:
-        feats = parsed_features(F.col("body"))
-        valid = batch.filter(F.size(rejection_reasons(F.col("body"))) == 0)
+        valid = keep_where(with_request_fields(batch), F.size("reasons") == 0)
         return scoring.score(
-            valid.select("request_id", "received_at", *[feats[n].alias(n) for n in WOE_FEATURES]),
-            model,
-            ["request_id", "received_at"],
+            valid.select("request_id", "received_at", *WOE_FEATURES), model, ["request_id", "received_at"]
         )
 
     def rejected(batch: DataFrame) -> DataFrame:
-        reasons = rejection_reasons(F.col("body"))
-        return batch.filter(F.size(reasons) > 0).select(
-            "request_id", "received_at", "source", "body", reasons.alias("reasons")
+        return keep_where(with_request_fields(batch), F.size("reasons") > 0).select(
+            "request_id", "received_at", "source", "body", "reasons"
         )
 
     return scores, rejected
@@ -133,10 +130,7 @@ def risk_class_counts_stream(
 ) -> StreamingQuery:
     """Running hourly counts of scored requests per risk class (by arrival time)."""
     requests = read_stream(spark, landing, SCORE_REQUESTS_SCHEMA, max_files)
-    feats = parsed_features(F.col("body"))
-    valid = requests.filter(F.size(rejection_reasons(F.col("body"))) == 0).select(
-        "received_at", *[feats[n].alias(n) for n in WOE_FEATURES]
-    )
+    valid = keep_where(with_request_fields(requests), F.size("reasons") == 0).select("received_at", *WOE_FEATURES)
     p = scoring.probability(model)
     classed = valid.select(
         "received_at", F.when(p >= F.lit(0.5), F.lit("High Risk")).otherwise(F.lit("Low Risk")).alias("risk_class")
