@@ -106,3 +106,17 @@ def test_label_customers_invariants(spark, mid_dir):
     dist = {r["is_high_risk"]: r for r in cu.seg.label_distribution(labels).collect()}
     assert set(dist) == {0, 1}
     assert sum(r["percentage"] for r in dist.values()) == pytest.approx(100.0)
+
+
+def test_label_job_writes_outputs_and_state(spark, small_dir):
+    import glob
+
+    labels = cu.label_customers(spark, small_dir)
+    assert labels.count() > 0
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    state_dirs = glob.glob(f"{root}/txrisk/label_customers-*/state")
+    assert state_dirs
+    state = cu.load_state(spark, state_dirs[-1])
+    assert len(state.centroids) == 3 and 0 <= state.high_risk_cluster < 3
+    for side in ("cluster_profile", "label_distribution", "customer_matrix"):
+        assert glob.glob(f"{root}/txrisk/label_customers-*/{side}/*.parquet")

@@ -10,7 +10,8 @@ lost executor re-reads the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from txrisk.operators import features as feat
 from txrisk.operators import segmentation as seg
 from txrisk.plans.transactions import CLEAN_ROWS_SQL, load_clean
 from txrisk.schema import KEY
-from txrisk.session import cut_lineage
+from txrisk.session import cut_lineage, run_folder
 
 DEFAULT_AS_OF = dt.datetime(2023, 4, 1)
 
@@ -150,8 +151,28 @@ def run_labels(
     return LabelRun(customers, state, km, k)
 
 
+def save_state(spark: SparkSession, path: str, state: seg.ProxyLabelState) -> None:
+    """Writes the fitted scaler, centroids and high-risk cluster as one JSON row."""
+    spark.createDataFrame([(json.dumps(asdict(state)),)], "state string").write.mode("overwrite").text(path)
+
+
+def load_state(spark: SparkSession, path: str) -> seg.ProxyLabelState:
+    raw = json.loads(spark.read.text(path).first()[0])
+    return seg.ProxyLabelState(
+        seg.ScalerState(**raw["scaler"]), raw["centroids"], raw["high_risk_cluster"], raw["mean_recency"]
+    )
+
+
 def label_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return run_labels(spark, folder).labels
+    """Labels customers and writes the label table, its side outputs and the fitted state."""
+    run = run_labels(spark, folder)
+    out = run_folder(spark, "label_customers")
+    save_state(spark, f"{out}/state", run.state)
+    run.labels.write.mode("overwrite").parquet(f"{out}/labels")
+    seg.cluster_profile(run.labels, run.state, run.k).write.mode("overwrite").parquet(f"{out}/cluster_profile")
+    seg.label_distribution(run.labels).write.mode("overwrite").parquet(f"{out}/label_distribution")
+    customer_matrix_from(run).write.mode("overwrite").parquet(f"{out}/customer_matrix")
+    return spark.read.parquet(f"{out}/labels")
 
 
 def customer_matrix_from(run: LabelRun) -> DataFrame:
@@ -244,4 +265,5 @@ def proxy_label(spark: SparkSession, folder: str, fit_before: dt.datetime = DEFA
         feat.rfm_metrics(feat.customer_summary(clean.filter(F.col("TransactionStartTime") < moment)))
     )
     state, _ = seg.ProxyLabeler().fit(fit_rfm)
+    save_state(spark, f"{run_folder(spark, 'proxy_label')}/state", state)
     return seg.ProxyLabeler.transform(feat.rfm_metrics(feat.customer_summary(clean)), state)

@@ -15,7 +15,7 @@ from txrisk.operators import binning, sampling
 from txrisk.operators.woe import WoeEncoder, WoeEncoderModel, woe_table as build_woe_table
 from txrisk.plans.customers import LabelRun, customer_matrix_from, run_labels
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
-from txrisk.session import cut_lineage
+from txrisk.session import cut_lineage, run_folder
 
 
 def numeric_matrix_from(matrix: DataFrame) -> DataFrame:
@@ -141,7 +141,10 @@ def woe_transform_fitted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_data_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return run_design(spark, folder).encoded()
+    """The WoE design matrix; the fitted encoder is saved beside it."""
+    run = run_design(spark, folder)
+    run.encoder.write().overwrite().save(f"{run_folder(spark, 'woe_encoder')}/encoder")
+    return run.encoded()
 
 
 def woe_fit_train_only(spark: SparkSession, folder: str) -> DataFrame:
