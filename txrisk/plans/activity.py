@@ -56,6 +56,18 @@ FROM clean GROUP BY 1
 """
 
 
+BATCH_RECONCILIATION_SQL = CLEAN_ROWS_SQL + """
+, per AS (
+  SELECT BatchId, count(*) AS received,
+         count(*) FILTER (WHERE CustomerId IS NOT NULL AND Value IS NOT NULL AND TransactionStartTime IS NOT NULL) AS kept,
+         coalesce(sum(Value) FILTER (WHERE CustomerId IS NOT NULL AND Value IS NOT NULL AND TransactionStartTime IS NOT NULL), 0.0) AS kept_value
+  FROM typed GROUP BY 1
+), d AS (SELECT BatchId, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM txn_log) GROUP BY 1)
+SELECT BatchId, received, kept, received - kept AS quarantined, received - distinct_rows AS copies, kept_value
+FROM per JOIN d USING (BatchId)
+"""
+
+
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_volume(load_clean(spark, folder))
 

@@ -14,10 +14,80 @@ from pyspark.sql import functions as F
 from txrisk.operators import binning, sampling
 from txrisk.operators.woe import WoeEncoder, WoeEncoderModel, woe_table as build_woe_table
 from txrisk.plans.customers import LabelRun, customer_matrix_from, run_labels
+from txrisk.plans.transactions import CLEAN_ROWS_SQL
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.session import cut_lineage, run_folder
 
 
+# The six numeric features per customer (null and NaN as 0.0) and their finite values.
+FEATURE_VALUES_SQL = CLEAN_ROWS_SQL + """
+, months AS (
+  SELECT CustomerId, month(TransactionStartTime) AS mo, count(*) AS c FROM clean GROUP BY 1, 2
+), modes AS (
+  SELECT CustomerId, arg_max(mo, c * 100 - mo) AS mode_m FROM months GROUP BY 1
+), f AS (
+  SELECT c.CustomerId,
+         count(TransactionId)::DOUBLE AS transaction_count,
+         sum(Value) AS total_amount,
+         avg(Value) AS average_amount,
+         CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(Value) END AS std_amount,
+         avg(hour(TransactionStartTime))::DOUBLE AS avg_transaction_hour,
+         any_value(mode_m)::DOUBLE AS mode_transaction_month
+  FROM clean c JOIN modes USING (CustomerId) GROUP BY c.CustomerId
+), long AS (
+  SELECT CustomerId, feature, CASE WHEN value IS NULL OR isnan(value) THEN 0.0 ELSE value END AS value
+  FROM f UNPIVOT INCLUDE NULLS (value FOR feature IN
+    (transaction_count, total_amount, average_amount, std_amount, avg_transaction_hour, mode_transaction_month))
+), fin AS (SELECT * FROM long WHERE isfinite(value))
+, names AS (
+  SELECT * FROM (VALUES ('transaction_count', 0), ('total_amount', 1), ('average_amount', 2), ('std_amount', 3),
+                        ('avg_transaction_hour', 4), ('mode_transaction_month', 5)) t(feature, pos)
+), counts AS (
+  SELECT n.feature, n.pos, count(DISTINCT fin.value) AS distinct_values, count(fin.value) AS m
+  FROM names n LEFT JOIN fin USING (feature) GROUP BY 1, 2
+), bins AS (
+  SELECT feature, pos, distinct_values, m, CAST(least(10, greatest(2, distinct_values)) AS INTEGER) AS q FROM counts
+)
+"""
+
+QUANTILE_BINS_SQL = FEATURE_VALUES_SQL + """
+, ranked AS (
+  SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value, CustomerId) - 1 AS r FROM fin
+), pos AS (
+  SELECT b.feature, i, ((b.m - 1) * i) // b.q AS lo, ((b.m - 1) * i) % b.q AS rem, b.q
+  FROM bins b, range(0, 11) t(i) WHERE i <= b.q AND b.m > 0
+), edges AS (
+  SELECT p.feature, p.i,
+         CASE WHEN p.rem = 0 THEN a.value ELSE a.value + (h.value - a.value) * (p.rem / p.q) END AS e
+  FROM pos p JOIN ranked a ON a.feature = p.feature AND a.r = p.lo
+  LEFT JOIN ranked h ON h.feature = p.feature AND h.r = p.lo + 1
+), lists AS (SELECT feature, array_agg(DISTINCT e ORDER BY e) AS edges FROM edges GROUP BY 1)
+SELECT b.feature,
+       CASE WHEN len(coalesce(l.edges, [])) >= 2 THEN l.edges ELSE []::DOUBLE[] END AS edges,
+       CAST(CASE WHEN len(coalesce(l.edges, [])) >= 2 THEN len(l.edges) - 1 ELSE 0 END AS INTEGER) AS n_bins
+FROM bins b LEFT JOIN lists l USING (feature)
+"""
+
+EQUAL_WIDTH_BINS_SQL = FEATURE_VALUES_SQL + """
+, mm AS (SELECT feature, min(value) AS a, max(value) AS b FROM fin GROUP BY 1)
+, spans AS (
+  SELECT bins.feature, q, a, b,
+         CASE WHEN a < b THEN a ELSE a - CASE WHEN a = 0 THEN 0.001 ELSE 0.001 * abs(a) END END AS lo,
+         CASE WHEN a < b THEN b ELSE a + CASE WHEN a = 0 THEN 0.001 ELSE 0.001 * abs(a) END END AS hi
+  FROM bins JOIN mm USING (feature)
+), edges AS (
+  SELECT feature, i,
+         CASE WHEN a < b AND i = 0 THEN a - 0.001 * (b - a)
+              WHEN a < b THEN a + i * (b - a) / q
+              ELSE lo + i * (hi - lo) / q END AS e
+  FROM spans, range(0, 11) t(i) WHERE i <= q
+)
+SELECT b.feature, coalesce(list(e ORDER BY i), []::DOUBLE[]) AS edges,
+       CAST(CASE WHEN count(e) > 0 THEN b.q ELSE 0 END AS INTEGER) AS n_bins
+FROM bins b LEFT JOIN edges USING (feature) GROUP BY b.feature, b.q
+"""
+
+
 def numeric_matrix_from(matrix: DataFrame) -> DataFrame:
     """Features as doubles, null and NaN set to 0.0, infinities kept."""
     cols = []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import parse_number
 from txrisk.operators import profiling
-from txrisk.schema import TXN_COLUMNS
+from txrisk.schema import TXN_COLUMNS, TXN_LOG_SCHEMA
 from txrisk.sources.tables import read_txn_log
 
 NUMERIC_COLUMNS = ["Amount", "Value", "CountryCode", "PricingStrategy", "FraudResult"]
@@ -76,6 +76,22 @@ SELECT ChannelId AS channel, count(*) AS count FROM txn_log WHERE ChannelId IS N
 """
 
 
+# One row per export column: position, stored type and non-null count.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count({f.name}) AS non_null, count(*) AS total_rows FROM txn_log"
+    for i, f in enumerate(TXN_LOG_SCHEMA.fields)
+)
+
+PREVIEW_ROWS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in ["received_at"] + [c for c in TXN_COLUMNS if c != "received_at"])
+    + ") AS INTEGER) AS ordinal, "
+    + ", ".join(TXN_COLUMNS)
+    + " FROM txn_log ORDER BY ordinal LIMIT 5"
+)
+
+
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_txn_log(spark, folder)
     return raw.withColumns(

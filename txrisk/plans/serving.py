@@ -19,6 +19,7 @@ from txrisk.operators import metrics, registry, scoring
 from txrisk.operators.scoring import LinearRiskScorer, resolve_model
 from txrisk.plans.customers import customer_aggregates as customer_aggregates_job
 from txrisk.plans.encoding import run_design
+from txrisk.plans.transactions import CLEAN_ROWS_SQL
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.session import run_folder
 from txrisk.sources.tables import read_model_versions, read_score_requests, read_tracking_runs
@@ -58,6 +59,37 @@ SELECT request_id, received_at, customer_ref, source, body FROM (
 """
 
 
+REQUEST_CUSTOMER_MATCH_SQL = CLEAN_ROWS_SQL + """
+, agg AS (SELECT CustomerId, count(TransactionId) AS tc, sum(Value) AS ta FROM clean GROUP BY 1)
+SELECT r.request_id, r.received_at, r.customer_ref, a.CustomerId IS NOT NULL AS known,
+       a.tc AS transaction_count, a.ta AS total_amount
+FROM score_requests r LEFT JOIN agg a ON r.customer_ref = a.CustomerId
+"""
+
+PROMOTE_BEST_RUN_SQL = """
+WITH c AS (
+  SELECT * FROM tracking_runs
+  WHERE experiment = 'credit_risk_scorecard' AND status = 'FINISHED' AND run_name IS NOT NULL
+    AND metrics.roc_auc IS NOT NULL
+), best AS (
+  SELECT run_name FROM c ORDER BY metrics.roc_auc DESC, (run_name = 'LogisticRegression_GridSearch') DESC LIMIT 1
+), latest AS (
+  SELECT run_name, run_id FROM tracking_runs
+  WHERE experiment = 'credit_risk_scorecard' AND run_name = (SELECT run_name FROM best)
+  ORDER BY started_at DESC, run_id DESC LIMIT 1
+)
+SELECT model_name, version, stage, family, run_id FROM model_versions
+UNION ALL
+SELECT 'credit_risk_best',
+       CAST((SELECT coalesce(max(version), 0) FROM model_versions WHERE model_name = 'credit_risk_best') + 1 AS INTEGER),
+       'Production',
+       CASE run_name WHEN 'LogisticRegression_GridSearch' THEN 'logistic_regression'
+                     WHEN 'RandomForest_GridSearch' THEN 'random_forest' END,
+       run_id
+FROM latest
+"""
+
+
 def production_model(spark: SparkSession, folder: str) -> DataFrame:
     return registry.production_model(read_model_versions(spark, folder))
 
