@@ -64,7 +64,8 @@ def bin_counts(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _dedupe(edges: list[float]) -> list[float]:
+def dedupe_edges(edges: list[float]) -> list[float]:
+    """Ascending edges with repeats kept once."""
     out: list[float] = []
     for e in edges:
         if not out or e != out[-1]:
@@ -106,7 +107,7 @@ def quantile_edges(long: DataFrame, bins: dict[str, int]) -> dict[str, list[floa
         for lo, rem, q in positions:
             a = at[(feature, lo)]
             raw.append(a if rem == 0 else a + (at[(feature, lo + 1)] - a) * (rem / q))
-        e = _dedupe(raw)
+        e = dedupe_edges(raw)
         edges[feature] = e if len(e) >= 2 else []
     return edges
 

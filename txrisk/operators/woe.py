@@ -18,7 +18,6 @@ Two transform modes:
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only

@@ -153,7 +153,6 @@ def approx_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 10_00
     matrix = _numeric(spark, folder)
     bins = _bins(matrix)
     long = binning.long_values(matrix, FEATURES)
-    qmax = max(bins.values())
     probs = sorted({i / q for q in bins.values() for i in range(1, q)})
     stats = long.groupBy("feature").agg(
         F.min("value").alias("a"),
@@ -170,9 +169,8 @@ def approx_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 10_00
         q = bins[f]
         lookup = dict(zip(probs, r["qs"] or []))
         raw = [r["a"]] + [lookup[i / q] for i in range(1, q)] + [r["b"]]
-        e = binning._dedupe(sorted(raw))
+        e = binning.dedupe_edges(sorted(raw))
         edges[f] = e if len(e) >= 2 else []
-    del qmax
     return binning.edges_frame(spark, edges, FEATURES)
 
 
