@@ -120,3 +120,21 @@ def test_label_job_writes_outputs_and_state(spark, small_dir):
     assert len(state.centroids) == 3 and 0 <= state.high_risk_cluster < 3
     for side in ("cluster_profile", "label_distribution", "customer_matrix"):
         assert glob.glob(f"{root}/txrisk/label_customers-*/{side}/*.parquet")
+
+
+def test_segment_migration_counts_customers_in_both_periods(spark, small_dir):
+    from txrisk.plans.transactions import load_clean
+
+    moves = cu.segment_migration(spark, small_dir)
+    rows = moves.collect()
+    clean = load_clean(spark, small_dir)
+    cut = F.lit(cu.DEFAULT_AS_OF).cast("timestamp_ntz")
+    both = (
+        clean.filter(F.col("TransactionStartTime") < cut).select("CustomerId").distinct()
+        .join(clean.filter(F.col("TransactionStartTime") >= cut).select("CustomerId").distinct(), "CustomerId")
+    )
+    assert sum(r["customers"] for r in rows) <= both.count()
+    per_before = {}
+    for r in rows:
+        per_before[r["cluster_before"]] = per_before.get(r["cluster_before"], 0.0) + r["share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in per_before.values())

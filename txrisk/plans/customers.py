@@ -267,3 +267,39 @@ def proxy_label(spark: SparkSession, folder: str, fit_before: dt.datetime = DEFA
     state, _ = seg.ProxyLabeler().fit(fit_rfm)
     save_state(spark, f"{run_folder(spark, 'proxy_label')}/state", state)
     return seg.ProxyLabeler.transform(feat.rfm_metrics(feat.customer_summary(clean)), state)
+
+
+def segment_migration(spark: SparkSession, folder: str, split_at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How customers move between RFM segments from one period to the next.
+
+    The proxy label is fitted on the rows before ``split_at``; the same fitted
+    scaler and centroids then label each customer's activity before and from
+    ``split_at`` (each period with its own snapshot).  One row per (cluster
+    before, cluster after) pair among customers active in both periods, with
+    the count and the share of the "before" cluster's customers.
+    """
+    clean = load_clean(spark, folder)
+    moment = F.lit(split_at).cast("timestamp_ntz")
+    before_rows = clean.filter(F.col("TransactionStartTime") < moment)
+    after_rows = clean.filter(F.col("TransactionStartTime") >= moment)
+    before_rfm = cut_lineage(feat.rfm_metrics(feat.customer_summary(before_rows)))
+    state, _ = seg.ProxyLabeler().fit(before_rfm)
+    before = seg.ProxyLabeler.transform(before_rfm, state).select(KEY, F.col("Cluster").alias("cluster_before"))
+    after = seg.ProxyLabeler.transform(feat.rfm_metrics(feat.customer_summary(after_rows)), state).select(
+        KEY, F.col("Cluster").alias("cluster_after")
+    )
+    pairs = (
+        before.join(after, KEY, "inner")
+        .filter(F.col("cluster_before").isNotNull() & F.col("cluster_after").isNotNull())
+        .groupBy("cluster_before", "cluster_after")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    totals = pairs.groupBy("cluster_before").agg(F.sum("customers").alias("_all"))
+    return pairs.join(F.broadcast(totals), "cluster_before").select(
+        "cluster_before",
+        "cluster_after",
+        "customers",
+        (F.col("customers") / F.col("_all")).alias("share"),
+        (F.col("cluster_before") == F.lit(state.high_risk_cluster)).cast("int").alias("was_high_risk"),
+        (F.col("cluster_after") == F.lit(state.high_risk_cluster)).cast("int").alias("is_high_risk"),
+    )
