@@ -280,17 +280,20 @@ def request_customer_match(spark: SparkSession, folder: str, hot_share: float =
         F.col(KEY).alias("customer_ref"), "transaction_count", "total_amount", F.lit(True).alias("_known")
     )
     total = req.count()
-    hot_keys = (
-        req.filter(F.col("customer_ref").isNotNull())
+    # At most 1 / hot_share keys can pass the threshold, so this list is bounded.
+    hot = [
+        r[0]
+        for r in req.filter(F.col("customer_ref").isNotNull())
         .groupBy("customer_ref")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > F.lit(max(1, int(total * hot_share))))
         .select("customer_ref")
-    )
-    hot_aggs = aggs.join(F.broadcast(hot_keys), "customer_ref", "left_semi")
-    is_hot = req.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), "customer_ref", "left")
-    hot_part = is_hot.filter(F.col("_hot")).drop("_hot").join(F.broadcast(hot_aggs), "customer_ref", "left")
-    cold_part = is_hot.filter(F.col("_hot").isNull()).drop("_hot").join(aggs, "customer_ref", "left")
+        .collect()
+    ]
+    is_hot = F.col("customer_ref").isin(hot) if hot else F.lit(False)
+    hot_aggs = aggs.filter(is_hot)
+    hot_part = req.filter(is_hot).join(F.broadcast(hot_aggs), "customer_ref", "left")
+    cold_part = req.filter(~is_hot | F.col("customer_ref").isNull()).join(aggs, "customer_ref", "left")
     cols = [
         "request_id", "received_at", "customer_ref",
         F.coalesce("_known", F.lit(False)).alias("known"), "transaction_count", "total_amount",
