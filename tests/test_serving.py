@@ -92,3 +92,26 @@ def test_missing_model_fails_before_reading(spark, tmp_path, small_dir):
     reg.write.parquet(str(folder / "model_versions.parquet"))
     with pytest.raises(scoring.NoUsableModel):
         sv.score_requests_batch(spark, str(folder))
+
+
+def test_match_requests_with_a_hot_customer(spark):
+    import datetime as dt
+
+    t = dt.datetime(2023, 1, 1)
+    # Made-up requests: one customer named on most rows, a null ref, an unknown ref, repeats.
+    reqs = [(i, t, "hot") for i in range(50)] + [(100, t, None), (101, t, "ghost"), (102, t, "cold"), (102, t, "cold")]
+    requests = spark.createDataFrame(reqs, "request_id bigint, received_at timestamp_ntz, customer_ref string")
+    aggs = spark.createDataFrame(
+        [("hot", 900, 1.5e6), ("cold", 2, 30.0), ("Hot", 1, 1.0)],
+        "CustomerId string, transaction_count bigint, total_amount double",
+    )
+    got = scoring.match_requests(requests, aggs, hot_share=0.1)
+    rows = got.collect()
+    assert len(rows) == len(reqs)
+    by_ref = {}
+    for r in rows:
+        by_ref.setdefault(r["customer_ref"], []).append(r)
+    assert all(r["known"] and r["transaction_count"] == 900 for r in by_ref["hot"])
+    assert len(by_ref["cold"]) == 2 and all(r["known"] for r in by_ref["cold"])
+    assert not by_ref[None][0]["known"] and by_ref[None][0]["transaction_count"] is None
+    assert not by_ref["ghost"][0]["known"]

@@ -109,3 +109,39 @@ class LinearRiskScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable
     def _transform(self, dataset: DataFrame) -> DataFrame:
         m = self.registered()
         return score(dataset, m, [self.getOrDefault("keyCol")])
+
+
+def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float = 0.01) -> DataFrame:
+    """Attaches each request to its named customer's aggregates; skew-aware.
+
+    Customers named by more than ``hot_share`` of all requests are joined
+    through a broadcast of their few aggregate rows; the rest use a regular
+    shuffle join.  At most 1 / hot_share keys can pass the threshold, so the
+    hot list collected to the driver and the broadcast are bounded whatever
+    the data size.  A null reference never matches.
+    """
+    aggs = aggregates.select(
+        F.col("CustomerId").alias("customer_ref"), "transaction_count", "total_amount", F.lit(True).alias("_known")
+    )
+    total = requests.count()
+    hot = [
+        r[0]
+        for r in requests.filter(F.col("customer_ref").isNotNull())
+        .groupBy("customer_ref")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > F.lit(max(1, int(total * hot_share))))
+        .select("customer_ref")
+        .collect()
+    ]
+    is_hot = F.col("customer_ref").isin(hot) if hot else F.lit(False)
+    hot_part = requests.filter(is_hot).join(F.broadcast(aggs.filter(is_hot)), "customer_ref", "left")
+    cold_part = requests.filter(~is_hot | F.col("customer_ref").isNull()).join(aggs, "customer_ref", "left")
+    cols = [
+        "request_id",
+        "received_at",
+        "customer_ref",
+        F.coalesce("_known", F.lit(False)).alias("known"),
+        "transaction_count",
+        "total_amount",
+    ]
+    return hot_part.select(*cols).unionByName(cold_part.select(*cols))

@@ -268,34 +268,6 @@ def score_with_saved_pipeline(spark: SparkSession, path: str, features: DataFram
 
 
 def request_customer_match(spark: SparkSession, folder: str, hot_share: float = 0.01) -> DataFrame:
-    """Each request with the named customer's aggregates (null when unknown).
-
-    Customers named by more than ``hot_share`` of all requests are joined
-    through a broadcast of their few aggregate rows; the rest use a regular
-    shuffle join.  The hot set has at most 1 / hot_share keys, so its size is
-    bounded whatever the data size.
-    """
-    req = read_score_requests(spark, folder)
-    aggs = customer_aggregates_job(spark, folder).select(
-        F.col(KEY).alias("customer_ref"), "transaction_count", "total_amount", F.lit(True).alias("_known")
-    )
-    total = req.count()
-    # At most 1 / hot_share keys can pass the threshold, so this list is bounded.
-    hot = [
-        r[0]
-        for r in req.filter(F.col("customer_ref").isNotNull())
-        .groupBy("customer_ref")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > F.lit(max(1, int(total * hot_share))))
-        .select("customer_ref")
-        .collect()
-    ]
-    is_hot = F.col("customer_ref").isin(hot) if hot else F.lit(False)
-    hot_aggs = aggs.filter(is_hot)
-    hot_part = req.filter(is_hot).join(F.broadcast(hot_aggs), "customer_ref", "left")
-    cold_part = req.filter(~is_hot | F.col("customer_ref").isNull()).join(aggs, "customer_ref", "left")
-    cols = [
-        "request_id", "received_at", "customer_ref",
-        F.coalesce("_known", F.lit(False)).alias("known"), "transaction_count", "total_amount",
-    ]
-    return hot_part.select(*cols).unionByName(cold_part.select(*cols))
+    """Each request with the named customer's aggregates (null when unknown)."""
+    aggs = customer_aggregates_job(spark, folder).select(KEY, "transaction_count", "total_amount")
+    return scoring.match_requests(read_score_requests(spark, folder), aggs, hot_share)
