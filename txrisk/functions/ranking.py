@@ -39,11 +39,12 @@ def rank_rows(
     ``order_by`` must identify rows uniquely within a group (add a key or a
     hash as the last element) so that ranks are deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_by) + list(order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges (which keeps them in order) to size partitions to the data.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ordered = cut_lineage(
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumns(
