@@ -67,3 +67,32 @@ def test_upsert_equals_one_shot(spark, small_dir):
         "avg_transaction_hour", "mode_transaction_month", "last_received_at",
     )
     same(merged, summary, rel=1e-9, abs_=1e-6)
+
+
+def test_upsert_rerun_of_merged_day_changes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from tests.helpers import assert_same_rows as same
+    from txrisk.operators.upsert import FeatureTable
+
+    def rows(day, items):
+        t = dt.datetime(2023, 1, day, 10)
+        return spark.createDataFrame(
+            [(c, tid, v, t, t, 0) for c, tid, v in items],
+            "CustomerId string, TransactionId string, Value double, TransactionStartTime timestamp_ntz, "
+            "received_at timestamp_ntz, FraudResult int",
+        )
+
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    day1 = rows(1, [("a", "1", 10.0), ("a", None, 30.0), ("b", "2", 5.0)])
+    day2 = rows(2, [("a", "3", 20.0), ("c", "4", float("inf"))])
+    assert table.merge_day(dt.date(2023, 1, 1), day1)
+    assert table.merge_day(dt.date(2023, 1, 2), day2)
+    before = table.features().collect()
+    assert not table.merge_day(dt.date(2023, 1, 2), day2)
+    assert not table.merge_day(dt.date(2023, 1, 1), day1)
+    same(table.features(), spark.createDataFrame(before, table.features().schema))
+    got = {r["CustomerId"]: r for r in before}
+    assert got["a"]["transaction_count"] == 2 and got["a"]["total_amount"] == 60.0
+    assert abs(got["a"]["std_amount"] - 10.0) < 1e-9
+    assert got["c"]["total_amount"] == float("inf")
