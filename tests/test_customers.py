@@ -138,3 +138,18 @@ def test_segment_migration_counts_customers_in_both_periods(spark, small_dir):
     for r in rows:
         per_before[r["cluster_before"]] = per_before.get(r["cluster_before"], 0.0) + r["share"]
     assert all(abs(v - 1.0) < 1e-9 for v in per_before.values())
+
+
+def test_written_label_run_can_be_reused(spark, small_dir):
+    import glob
+    import os
+
+    from txrisk.plans import encoding
+
+    labels = cu.label_customers(spark, small_dir)
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    latest = max(glob.glob(f"{root}/txrisk/label_customers-*/customers"), key=os.path.getmtime)
+    run = cu.load_label_run(spark, latest.rsplit("/", 1)[0])
+    assert run.labels.exceptAll(labels).count() == 0
+    design = encoding.run_design(spark, small_dir, labels=run)
+    assert design.encoded().count() == labels.count()

@@ -164,10 +164,15 @@ def load_state(spark: SparkSession, path: str) -> seg.ProxyLabelState:
 
 
 def label_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels customers and writes the label table, its side outputs and the fitted state."""
+    """Labels customers and writes the label table, its side outputs and the fitted state.
+
+    The folder it writes can be loaded with :func:`load_label_run`, so that
+    downstream jobs reuse one labelling run instead of clustering again.
+    """
     run = run_labels(spark, folder)
     out = run_folder(spark, "label_customers")
     save_state(spark, f"{out}/state", run.state)
+    run.customers.write.mode("overwrite").parquet(f"{out}/customers")
     run.labels.write.mode("overwrite").parquet(f"{out}/labels")
     seg.cluster_profile(run.labels, run.state, run.k).write.mode("overwrite").parquet(f"{out}/cluster_profile")
     seg.label_distribution(run.labels).write.mode("overwrite").parquet(f"{out}/label_distribution")
@@ -175,6 +180,13 @@ def label_customers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/labels")
 
 
+def load_label_run(spark: SparkSession, path: str) -> LabelRun:
+    """A labelling run written by :func:`label_customers`, read back."""
+    state = load_state(spark, f"{path}/state")
+    customers = spark.read.parquet(f"{path}/customers")
+    return LabelRun(customers, state, seg.KMeansResult(centroids=state.centroids), len(state.centroids))
+
+
 def customer_matrix_from(run: LabelRun) -> DataFrame:
     return run.customers.select(
         KEY,

@@ -108,8 +108,9 @@ class DesignRun:
         return self.encoder.transform(self.numeric).select(KEY, *WOE_FEATURES, LABEL)
 
 
-def run_design(spark: SparkSession, folder: str, mode: str = "batch") -> DesignRun:
-    labels = run_labels(spark, folder)
+def run_design(spark: SparkSession, folder: str, mode: str = "batch", labels: LabelRun | None = None) -> DesignRun:
+    """Numeric matrix and fitted encoder; ``labels`` reuses an earlier labelling run."""
+    labels = labels or run_labels(spark, folder)
     numeric = cut_lineage(numeric_matrix_from(customer_matrix_from(labels)))
     encoder = WoeEncoder(inputCols=FEATURES, labelCol=LABEL, mode=mode).fit(numeric)
     return DesignRun(labels, numeric, encoder, encoder.fitted["edges"])
