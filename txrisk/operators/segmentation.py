@@ -96,16 +96,27 @@ def nearest(centroids: list[list[float]]) -> tuple[Column, Column]:
     return best.getField("id").cast("int"), best.getField("d")
 
 
-def seed_centroids(z: DataFrame, k: int) -> list[list[float]]:
-    """Centroid j starts at the customer ranked floor((2j+1) n / 2k) by (Recency, key)."""
+def seed_centroids_for(z: DataFrame, ks: list[int]) -> dict[int, list[list[float]]]:
+    """Starting centroids for several k from one ranking of the customers.
+
+    Centroid j of k starts at the customer ranked floor((2j+1) n / 2k) by
+    (Recency, key); every k reads its positions from the same ranked table.
+    """
     n = z.count()
-    if n < k:
-        raise ValueError(f"k-means needs at least {k} customers, found {n}")
-    positions = [((2 * j + 1) * n) // (2 * k) for j in range(k)]
+    for k in ks:
+        if n < k:
+            raise ValueError(f"k-means needs at least {k} customers, found {n}")
+    positions = {k: [((2 * j + 1) * n) // (2 * k) for j in range(k)] for k in ks}
+    wanted = sorted({p for ps in positions.values() for p in ps})
     ranked = rank_rows(z.select(KEY, "Recency", *Z), order_by=["Recency", KEY])
-    rows = ranked.filter(F.col("_rank").isin(positions)).select("_rank", *Z).collect()
+    rows = ranked.filter(F.col("_rank").isin(wanted)).select("_rank", *Z).collect()
     by_rank = {r["_rank"]: [float(r[c]) for c in Z] for r in rows}
-    return [by_rank[p] for p in positions]
+    return {k: [by_rank[p] for p in ps] for k, ps in positions.items()}
+
+
+def seed_centroids(z: DataFrame, k: int) -> list[list[float]]:
+    """Centroid j starts at the customer ranked floor((2j+1) n / 2k) by (Recency, key)."""
+    return seed_centroids_for(z, [k])[k]
 
 
 def lloyd(

@@ -244,11 +244,11 @@ def kmeans_inertia_by_k(spark: SparkSession, folder: str, ks=range(2, 9)) -> Dat
     """Inertia and non-empty clusters of the RFM clustering for each k."""
     z = _z_table(spark, folder)
     n = z.count()
+    ks = [k for k in ks if k <= n]
+    seeds = seg.seed_centroids_for(z, ks) if ks else {}
     rows = []
     for k in ks:
-        if k > n:
-            continue
-        km = seg.lloyd(z, k)
+        km = seg.lloyd(z, k, init=seeds[k])
         stats = (
             seg.assign_clusters(z, km.centroids)
             .groupBy("Cluster")
