@@ -115,3 +115,10 @@ def test_match_requests_with_a_hot_customer(spark):
     assert len(by_ref["cold"]) == 2 and all(r["known"] for r in by_ref["cold"])
     assert not by_ref[None][0]["known"] and by_ref[None][0]["transaction_count"] is None
     assert not by_ref["ghost"][0]["known"]
+
+
+def test_score_bands_follow_their_edges(spark, small_dir):
+    bands = sv.score_distribution(spark, small_dir).orderBy("band").collect()
+    assert [r["band"] for r in bands] == list(range(20))
+    assert sum(r["customers"] for r in bands) == sv._probabilities(spark, small_dir).count()
+    assert all(r["high_risk"] == 0 for r in bands[:10])

@@ -203,7 +203,9 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and high-risk customers per 0.05-wide probability band."""
     probs = _probabilities(spark, folder)
-    band = F.least(F.floor(F.col("p") / F.lit(0.05)), F.lit(19)).cast("int")
+    # Band b starts at 0.05 b: count the band starts at or below p (band 19 also holds p = 1).
+    starts = F.array(*[F.lit(0.05 * b) for b in range(1, 20)])
+    band = F.size(F.filter(starts, lambda e: F.col("p") >= e)).cast("int")
     counts = probs.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("p") >= F.lit(0.5)).alias("high_risk")
     )
