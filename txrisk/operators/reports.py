@@ -96,23 +96,13 @@ def batch_reconciliation(raw: DataFrame, usable: Column, value: Column) -> DataF
     )
 
 
-def approx_distinct_customers_daily(clean: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per day: exact row count and an HLL++ estimate of distinct customers.
+def approx_distinct_customers_daily(clean: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per day: exact row count and a theta-sketch estimate of distinct customers.
 
-    Days whose estimate is below ``exact_below`` are recounted exactly; they
-    are small by definition, so the exact pass costs little.
+    The sketch keeps 2 ** ``log_entries`` hashes: days with fewer customers are
+    counted exactly, and the estimate above has a standard error under 1%.
     """
-    day = F.to_date("TransactionStartTime").alias("event_date")
-    est = clean.groupBy(day).agg(
-        F.count(F.lit(1)).alias("transactions"), F.approx_count_distinct(KEY, rsd).alias("estimate")
-    )
-    small = est.filter(F.col("estimate") < exact_below).select("event_date")
-    exact = (
-        clean.withColumn("event_date", F.to_date("TransactionStartTime"))
-        .join(F.broadcast(small), "event_date", "left_semi")
-        .groupBy("event_date")
-        .agg(F.count_distinct(KEY).alias("exact"))
-    )
-    return est.join(exact, "event_date", "left").select(
-        "event_date", "transactions", F.coalesce("exact", "estimate").cast("bigint").alias("customers")
+    return clean.groupBy(F.to_date("TransactionStartTime").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(KEY, log_entries)).cast("bigint").alias("customers"),
     )
