@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.schema import KEY
+from txrisk.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
 
@@ -28,7 +29,7 @@ def _summary_aggs(columns: list[str]) -> list[Column]:
         F.avg(value).alias("average_amount"),
         F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std_amount"),
         F.avg(F.hour(ts).cast("double")).alias("avg_transaction_hour"),
-        F.mode(F.month(ts), deterministic=True).alias("mode_transaction_month"),
+        *(F.count_if(F.month(ts) == m).alias(f"_month{m}") for m in range(1, 13)),
         F.max(ts).alias("last_transaction_time"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("rows"),
@@ -39,7 +40,13 @@ def _summary_aggs(columns: list[str]) -> list[Column]:
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """One row per customer with every feature the jobs need."""
-    return clean.groupBy(KEY).agg(*_summary_aggs(clean.columns))
+    counted = clean.groupBy(KEY).agg(*_summary_aggs(clean.columns))
+    # Twelve counters keep the aggregation in plain columns; the first month with the top count wins.
+    counters = [f"_month{m}" for m in range(1, 13)]
+    month = F.array_position(F.array(*counters), F.greatest(*counters)).cast("int")
+    columns = [c for c in counted.columns if c not in counters]
+    at = columns.index("avg_transaction_hour") + 1
+    return counted.select(*columns[:at], month.alias("mode_transaction_month"), *columns[at:])
 
 
 def customer_aggregates(summary: DataFrame) -> DataFrame:
@@ -60,9 +67,11 @@ def with_rfm(summary: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
 
     Without ``as_of`` the snapshot is the latest event time over all customers
     plus 24 hours, taken from a one-row aggregate that is broadcast (its size
-    is fixed at one row whatever the data size).
+    is fixed at one row whatever the data size).  The customers are written to
+    the checkpoint folder first, so the transactions are read once.
     """
     if as_of is None:
+        summary = cut_lineage(summary)
         snap = summary.agg(
             (F.max("last_transaction_time") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot")
         )
