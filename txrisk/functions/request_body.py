@@ -25,7 +25,14 @@ MALFORMED = "body:malformed"
 
 
 def body_map(body: Column) -> Column:
-    return F.from_json(body, "map<string,variant>", {"allowNonNumericNumbers": "true"})
+    """The fields of a body that is one JSON object and nothing else; null for any other text.
+
+    The parser ignores what follows the first value.  Inside an array it can't:
+    further text is malformed there, and a further object a second element.
+    """
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", options)
+    return F.when(F.size(values) == 1, values[0])
 
 
 def with_request_fields(df: DataFrame, body: str = "body") -> DataFrame:
