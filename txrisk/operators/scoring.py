@@ -118,16 +118,17 @@ def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float
     through a broadcast of their few aggregate rows; the rest use a regular
     shuffle join.  At most 1 / hot_share keys can pass the threshold, so the
     hot list collected to the driver and the broadcast are bounded whatever
-    the data size.  A null reference never matches.
+    the data size.  A request that names nobody goes around the joins.
     """
     aggs = aggregates.select(
         F.col("CustomerId").alias("customer_ref"), "transaction_count", "total_amount", F.lit(True).alias("_known")
     )
     total = requests.count()
+    unnamed = requests.filter(F.col("customer_ref").isNull())
+    requests = requests.filter(F.col("customer_ref").isNotNull())
     hot = [
         r[0]
-        for r in requests.filter(F.col("customer_ref").isNotNull())
-        .groupBy("customer_ref")
+        for r in requests.groupBy("customer_ref")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > F.lit(max(1, int(total * hot_share))))
         .select("customer_ref")
@@ -135,7 +136,7 @@ def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float
     ]
     is_hot = F.col("customer_ref").isin(hot) if hot else F.lit(False)
     hot_part = requests.filter(is_hot).join(F.broadcast(aggs.filter(is_hot)), "customer_ref", "left")
-    cold_part = requests.filter(~is_hot | F.col("customer_ref").isNull()).join(aggs, "customer_ref", "left")
+    cold_part = requests.filter(~is_hot).join(aggs, "customer_ref", "left")
     cols = [
         "request_id",
         "received_at",
@@ -144,4 +145,8 @@ def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float
         "transaction_count",
         "total_amount",
     ]
-    return hot_part.select(*cols).unionByName(cold_part.select(*cols))
+    nobody = unnamed.select(
+        "request_id", "received_at", "customer_ref", F.lit(False).alias("known"),
+        *(F.lit(None).cast(aggs.schema[c].dataType).alias(c) for c in ("transaction_count", "total_amount")),
+    )
+    return hot_part.select(*cols).unionByName(cold_part.select(*cols)).unionByName(nobody)
