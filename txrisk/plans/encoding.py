@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import binning, sampling
 from txrisk.operators.woe import WoeEncoder, WoeEncoderModel, woe_table as build_woe_table
-from txrisk.plans.customers import LabelRun, customer_matrix_from, run_labels
+from txrisk.plans.customers import LabelRun, customer_matrix_from, customer_table, run_labels
 from txrisk.plans.transactions import CLEAN_ROWS_SQL
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.session import cut_lineage, run_folder
@@ -124,8 +124,13 @@ def _numeric(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(numeric_feature_matrix(spark, folder))
 
 
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric features of all customers; bins don't need a label, so nothing is clustered."""
+    return cut_lineage(numeric_matrix_from(customer_table(spark, folder).withColumn(LABEL, F.lit(None))))
+
+
 def bin_count(spark: SparkSession, folder: str) -> DataFrame:
-    return binning.bin_counts(_numeric(spark, folder), FEATURES)
+    return binning.bin_counts(_features(spark, folder), FEATURES)
 
 
 def _bins(matrix: DataFrame) -> dict[str, int]:
@@ -133,13 +138,13 @@ def _bins(matrix: DataFrame) -> dict[str, int]:
 
 
 def quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _numeric(spark, folder)
+    matrix = _features(spark, folder)
     edges = binning.quantile_edges(binning.long_values(matrix, FEATURES), _bins(matrix))
     return binning.edges_frame(spark, edges, FEATURES)
 
 
 def equal_width_bins(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _numeric(spark, folder)
+    matrix = _features(spark, folder)
     edges = binning.equal_width_edges(binning.long_values(matrix, FEATURES), _bins(matrix))
     return binning.edges_frame(spark, edges, FEATURES)
 
@@ -151,7 +156,7 @@ def approx_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 10_00
     every feature; the sketch is mergeable, so it runs with partial
     aggregation and never holds all values of a feature.
     """
-    matrix = _numeric(spark, folder)
+    matrix = _features(spark, folder)
     bins = _bins(matrix)
     long = binning.long_values(matrix, FEATURES)
     probs = sorted({i / q for q in bins.values() for i in range(1, q)})
@@ -196,7 +201,10 @@ def information_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def woe_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return run_design(spark, folder).encoder.summary_frame(spark)
+    """Fits the encoder on all customers, saves it and lists its bins."""
+    encoder = run_design(spark, folder).encoder
+    encoder.write().overwrite().save(f"{run_folder(spark, 'woe_encoder')}/encoder")
+    return encoder.summary_frame(spark)
 
 
 def woe_transform(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,12 +234,11 @@ def woe_fit_train_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:
-    run = run_design(spark, folder)
-    return sampling.stratified_split(run.encoded().select(KEY, LABEL), test_share, seed).select(KEY, LABEL, "split")
+    labels = _numeric(spark, folder).select(KEY, LABEL)
+    return sampling.stratified_split(labels, test_share, seed).select(KEY, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str, folds: int = 3, seed: int = 42) -> DataFrame:
-    run = run_design(spark, folder)
-    split = sampling.stratified_split(run.encoded().select(KEY, LABEL), 0.3, seed)
+    split = sampling.stratified_split(_numeric(spark, folder).select(KEY, LABEL), 0.3, seed)
     train = split.filter(F.col("split") == "train").select(KEY, LABEL)
     return sampling.stratified_folds(train, folds, seed).select(KEY, LABEL, "fold")
