@@ -109,11 +109,13 @@ def promote_best_run(spark: SparkSession, folder: str, experiment: str = "credit
     """
     versions = read_model_versions(spark, folder)
     new = registry.promotion(read_tracking_runs(spark, folder), versions, experiment)
-    cols = ["model_name", "version", "stage", "family", "run_id"]
-    updated = versions.select(*cols).unionByName(new.select(*cols))
+    row = new.withColumns(
+        {"created_at": F.localtimestamp(), "feature_names": F.array(*(F.lit(f) for f in WOE_FEATURES))}
+    )
+    updated = versions.unionByName(row, allowMissingColumns=True)
     out = run_folder(spark, "registry")
     updated.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("model_name", "version", "stage", "family", "run_id")
 
 
 def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
