@@ -27,15 +27,15 @@ def _values(spark, xs, group=0):
 
 
 def test_describe_example(spark):
-    long = _values(spark, [100, 50, 200, 200, 300]).select(F.lit("Value").alias("column_name"), "v", "rid")
-    row = profiling.describe(long, ["Value"], "rid").first()
+    long = _values(spark, [100, 50, 200, 200, 300]).select(F.lit("Value").alias("column_name"), "v")
+    row = profiling.describe(long, ["Value"]).first()
     assert row["count"] == 5 and row["mean"] == 170.0 and row["min"] == 50.0 and row["max"] == 300.0
     assert row["std"] == pytest.approx(97.467943, abs=1e-6)
     assert (row["q25"], row["q50"], row["q75"]) == (100.0, 200.0, 200.0)
 
 
 def test_box_example(spark):
-    row = profiling.box_stats(_values(spark, [1, 2, 3, 4, 100]), "FraudResult", "rid").first()
+    row = profiling.box_stats(_values(spark, [1, 2, 3, 4, 100]), "FraudResult").first()
     assert (row["q1"], row["median"], row["q3"]) == (2.0, 3.0, 4.0)
     assert (row["lower_whisker"], row["upper_whisker"], row["outliers"]) == (1.0, 4.0, 1)
 

@@ -1,8 +1,7 @@
 """Profiling of the raw export: the tables behind the exploration charts.
 
-Exact quartiles use global ranks (no single buffer per column); whole-column
-statistics use one aggregate with partial aggregation.  Histogram and density
-work from per-value counts, so repeated values cost nothing extra.
+Exact quartiles, density and outliers work from the number of rows per distinct
+value, so repeated values cost nothing extra and no buffer holds a whole column.
 """
 
 from __future__ import annotations
@@ -13,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.ranking import rank_rows
+from txrisk.functions.value_counts import quantiles, running_counts
 from txrisk.operators.binning import is_finite
 
+QUARTILES = {"q25": (1, 4), "q50": (1, 2), "q75": (3, 4)}
+
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Row count, stored type and non-null count per column, in table order."""
@@ -34,87 +35,51 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def numeric_long(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """(column_name, v, row id) for the finite values of each column."""
-    long = df.select(row_id, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        [row_id], list(columns), "column_name", "v"
-    )
+def numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, v) for the finite values of each column."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column_name", "v")
     return long.filter(is_finite(F.col("v")))
 
 
-def exact_quantiles(long: DataFrame, group: str, probs: Sequence[tuple[int, int]], row_id: str) -> dict:
-    """Linearly interpolated quantiles at fractions num/den, per group.
+def _in_order(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column in the order given, also for columns without a value."""
+    order = stats.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    return order.join(stats, "column_name", "left").orderBy("_pos").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
+
+
+def describe(long: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, std, min, exact quartiles and max per column of a long table.
 
-    Returns {group value: [quantile per fraction]}.  Positions (n - 1) num / den
-    are exact integers plus remainder; only the interpolation uses floats.
+    Everything comes from the counts per distinct value, so the rows are read once.
     """
-    spark = long.sparkSession
-    sizes = {r[group]: r["n"] for r in long.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = set()
-    plan = {}
-    for g, n in sizes.items():
-        plan[g] = []
-        for num, den in probs:
-            lo, rem = divmod((n - 1) * num, den)
-            plan[g].append((lo, rem, den))
-            wanted.add((g, lo))
-            if rem:
-                wanted.add((g, lo + 1))
-    if not wanted:
-        return {}
-    gtype = dict(long.dtypes)[group]
-    targets = spark.createDataFrame(sorted(wanted, key=str), f"{group} {gtype}, _rank long")
-    ranked = rank_rows(long.select(group, "v", row_id), order_by=["v", row_id], group_by=[group])
-    at = {
-        (r[group], r["_rank"]): r["v"]
-        for r in ranked.join(F.broadcast(targets), [group, "_rank"]).select(group, "_rank", "v").collect()
-    }
-    out = {}
-    for g, positions in plan.items():
-        vals = []
-        for lo, rem, den in positions:
-            a = at[(g, lo)]
-            vals.append(a if rem == 0 else a + (at[(g, lo + 1)] - a) * (rem / den))
-        out[g] = vals
-    return out
-
-
-QUARTILES = [(1, 4), (1, 2), (3, 4)]
-
-
-def describe(long: DataFrame, columns: Sequence[str], row_id: str, approx_accuracy: int | None = None) -> DataFrame:
-    """count, mean, std, min, quartiles and max per column of a long table."""
-    spark = long.sparkSession
+    group = ["column_name"]
+    running = running_counts(long, "v", group)
+    sums = running.groupBy(*group).agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    off = F.col("v") - F.col("mean")
+    # At most one row per column of the export.
+    spread = running.join(F.broadcast(sums), group).groupBy(*group).agg(F.sum(off * off * F.col("n")).alias("_squares"))
+    stats = sums.join(spread, group).join(quantiles(running, "v", group, QUARTILES), group)
+    return _in_order(stats.withColumn("std", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1)))), columns)
+
+
+def approx_describe(long: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:
+    """Like :func:`describe`, with quartiles from a sketch of rank error 1 / accuracy."""
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        *(
-            [F.percentile_approx("v", [0.25, 0.5, 0.75], approx_accuracy).alias("qs")]
-            if approx_accuracy
-            else []
-        ),
-    )
-    if approx_accuracy:
-        q = stats.select("column_name", *[F.col("qs")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
-    else:
-        qs = exact_quantiles(long, "column_name", QUARTILES, row_id)
-        q = spark.createDataFrame(
-            [(c, *v) for c, v in qs.items()], "column_name string, q25 double, q50 double, q75 double"
-        )
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
-    return (
-        order.join(stats.drop("qs"), "column_name", "left")
-        .join(q, "column_name", "left")
-        .orderBy("_pos")
-        .select(
-            "column_name",
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-            "mean", "std", "min", "q25", "q50", "q75", "max",
-        )
+        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("qs"),
     )
+    return _in_order(stats.select("*", *[F.col("qs")[i].alias(n) for i, n in enumerate(QUARTILES)]), columns)
 
 
 def histogram_edges(a: float, b: float, bins: int) -> list[float]:
@@ -187,35 +152,20 @@ def channel_counts(raw: DataFrame, col: str) -> DataFrame:
     )
 
 
-def box_stats(values: DataFrame, group: str, row_id: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
-    spark = values.sparkSession
-    finite = values.filter(is_finite(F.col("v")))
-    qs = exact_quantiles(finite, group, QUARTILES, row_id)
-    gtype = dict(finite.dtypes)[group]
-    quart = spark.createDataFrame(
-        [(g, *v) for g, v in qs.items()], f"{group} {gtype}, q1 double, median double, q3 double"
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
-    hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    whiskers = (
-        finite.join(F.broadcast(quart), group)
-        .groupBy(group)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
-            F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
-        )
-    )
-    outliers = (
-        finite.join(F.broadcast(whiskers.select(group, "lower_whisker", "upper_whisker")), group)
-        .groupBy(group)
-        .agg(
-            F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).alias("outliers")
-        )
-    )
-    return (
-        quart.join(whiskers, group)
-        .join(outliers, group)
-        .select(group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+def box_stats(values: DataFrame, group: str) -> DataFrame:
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group.
+
+    A value is below the lower whisker exactly if it is below the fence, so
+    whiskers and outliers come from one pass over the counts per value.
+    """
+    running = running_counts(values.filter(is_finite(F.col("v"))), "v", [group])
+    quartiles = quantiles(running, "v", [group], QUARTILES)
+    reach = 1.5 * (F.col("q75") - F.col("q25"))
+    low, high = F.col("v") >= F.col("q25") - reach, F.col("v") <= F.col("q75") + reach
+    return running.join(quartiles, group).groupBy(group).agg(
+        F.sum("n").alias("n"),
+        *[F.first(q).alias(name) for q, name in zip(QUARTILES, ("q1", "median", "q3"))],
+        F.min(F.when(low, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(high, F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(low & high, F.lit(0)).otherwise(F.col("n"))).alias("outliers"),
     )

@@ -98,7 +98,6 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
         {
             "Amount": parse_number(F.col("Amount")),
             "Value": parse_number(F.col("Value")),
-            "_rid": F.xxhash64(*[F.col(c) for c in TXN_COLUMNS]),
         }
     )
 
@@ -108,13 +107,12 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    long = profiling.numeric_long(_parsed(spark, folder), NUMERIC_COLUMNS, "_rid")
-    return profiling.describe(long, NUMERIC_COLUMNS, "_rid")
+    return profiling.describe(profiling.numeric_long(_parsed(spark, folder), NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def approx_describe_numeric(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    long = profiling.numeric_long(_parsed(spark, folder), NUMERIC_COLUMNS, "_rid")
-    return profiling.describe(long, NUMERIC_COLUMNS, "_rid", approx_accuracy=accuracy)
+    long = profiling.numeric_long(_parsed(spark, folder), NUMERIC_COLUMNS)
+    return profiling.approx_describe(long, NUMERIC_COLUMNS, accuracy)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -130,7 +128,7 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def _values(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).select(F.col("Value").alias("v"), "FraudResult", "_rid")
+    return _parsed(spark, folder).select(F.col("Value").alias("v"), "FraudResult")
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +148,7 @@ def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.box_stats(_values(spark, folder), "FraudResult", "_rid")
+    return profiling.box_stats(_values(spark, folder), "FraudResult")
 
 
 def explore_transactions(spark: SparkSession, folder: str) -> DataFrame:
