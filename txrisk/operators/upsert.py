@@ -12,9 +12,8 @@ re-running a day that is already merged changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,27 +105,33 @@ def features_from_state(state: DataFrame) -> DataFrame:
 
 
 class FeatureTable:
-    """A versioned customer feature table in ``root``, merged one day at a time."""
+    """A versioned customer feature table in ``root``, merged one day at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.replace("file:", "", 1)
-        os.makedirs(self.root, exist_ok=True)
+    The manifest, one row per merged day, is a small table beside the data, so
+    any machine that can read the data can carry on.
+    """
 
-    @property
-    def _manifest(self) -> str:
-        return os.path.join(self.root, "manifest.json")
+    _MANIFEST = "through date, version string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._through, self._version = self._last_merge()
+
+    def _last_merge(self) -> tuple[dt.date | None, str | None]:
+        try:
+            merges = self.spark.read.schema(self._MANIFEST).json(f"{self.root}/manifest")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, None
+        last = merges.orderBy(F.desc("through")).first()
+        return (last["through"], last["version"]) if last else (None, None)
 
     def merged_through(self) -> dt.date | None:
-        if not os.path.exists(self._manifest):
-            return None
-        with open(self._manifest) as fh:
-            return dt.date.fromisoformat(json.load(fh)["through"])
+        return self._through
 
     def state(self) -> DataFrame | None:
-        if not os.path.exists(self._manifest):
-            return None
-        with open(self._manifest) as fh:
-            return self.spark.read.parquet(json.load(fh)["version"])
+        return self.spark.read.parquet(f"{self.root}/{self._version}") if self._version else None
 
     def merge_day(self, day: dt.date, rows: DataFrame) -> bool:
         """Merges one arrival day of clean rows; False (and no change) if already merged."""
@@ -139,11 +144,12 @@ class FeatureTable:
             return False
         old = self.state()
         merged = new if old is None else merge_states(old, new)
-        version = os.path.join(self.root, f"v-{day.isoformat()}")
-        merged.select(*STATE_COLUMNS).write.mode("overwrite").parquet(version)
-        with open(self._manifest + ".tmp", "w") as fh:
-            json.dump({"through": day.isoformat(), "version": version}, fh)
-        os.replace(self._manifest + ".tmp", self._manifest)
+        version = f"v-{day.isoformat()}"
+        merged.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/{version}")
+        # A merge counts once its manifest row is written; before that, it is simply done again.
+        row = self.spark.createDataFrame([(day, version)], self._MANIFEST).coalesce(1)
+        row.write.mode("append").json(f"{self.root}/manifest")
+        self._through, self._version = day, version
         return True
 
     def features(self) -> DataFrame:
