@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from txrisk.functions.parsing import DECIMAL_NUMBER_RE, null_missing_tokens
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -49,16 +48,13 @@ def infer_types(text: DataFrame) -> dict[str, str]:
         aggs += [
             F.bool_and(F.coalesce(v.rlike(INTEGER_RE), F.lit(True))).alias(f"{c}__int"),
             F.bool_and(F.coalesce(v.rlike(DECIMAL_NUMBER_RE), F.lit(True))).alias(f"{c}__num"),
-            F.min(F.when(v.rlike(INTEGER_RE), v.try_cast("decimal(38,0)"))).alias(f"{c}__lo"),
-            F.max(F.when(v.rlike(INTEGER_RE), v.try_cast("decimal(38,0)"))).alias(f"{c}__hi"),
+            # An integer too long for any integer type casts to null.
+            F.bool_and(F.coalesce(v.try_cast("int").isNotNull() | ~v.rlike(INTEGER_RE), F.lit(True))).alias(f"{c}__fits"),
         ]
     row = text.agg(*aggs).first()
     types = {}
     for c in text.columns:
-        is_int = row[f"{c}__int"] is not False
-        lo, hi = row[f"{c}__lo"], row[f"{c}__hi"]
-        fits = lo is None or (lo >= _INT_MIN and hi <= _INT_MAX)
-        if is_int and fits:
+        if row[f"{c}__int"] is not False and row[f"{c}__fits"] is not False:
             types[c] = "int"
         elif row[f"{c}__num"] is not False:
             types[c] = "double"
