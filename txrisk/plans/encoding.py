@@ -226,9 +226,9 @@ def full_data_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def woe_fit_train_only(spark: SparkSession, folder: str) -> DataFrame:
     """The encoder fitted on the training customers only (no test-label leakage)."""
-    run = run_design(spark, folder)
-    split = sampling.stratified_split(run.encoded().select(KEY, LABEL))
-    train = run.numeric.join(split.filter(F.col("split") == "train").select(KEY), KEY, "left_semi")
+    numeric = _numeric(spark, folder)
+    split = sampling.stratified_split(numeric.select(KEY, LABEL))
+    train = numeric.join(split.filter(F.col("split") == "train").select(KEY), KEY, "left_semi")
     encoder = WoeEncoder(inputCols=FEATURES, labelCol=LABEL).fit(cut_lineage(train))
     return encoder.summary_frame(spark)
 
