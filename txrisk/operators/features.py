@@ -25,7 +25,7 @@ def _summary_aggs(columns: list[str]) -> list[Column]:
     ts = F.col("TransactionStartTime")
     return [
         F.count("TransactionId").alias("transaction_count"),
-        F.sum(value).alias("total_amount"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total_amount"),
         F.avg(value).alias("average_amount"),
         F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std_amount"),
         F.avg(F.hour(ts).cast("double")).alias("avg_transaction_hour"),

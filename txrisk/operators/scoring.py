@@ -12,10 +12,11 @@ import json
 from dataclasses import dataclass
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BEST_MODEL = "credit_risk_best"
@@ -87,6 +88,23 @@ def score(df: DataFrame, model: RegisteredModel, keep: list[str]) -> DataFrame:
     return df.select(*keep, *score_columns(p, model.label))
 
 
+def reasons(df: DataFrame, model: RegisteredModel, key: str, names: dict[str, str]) -> DataFrame:
+    """One row per row of ``df`` and model feature; ``names`` maps encoded columns to the plain ones.
+
+    The contributions and the intercept add up to the log-odds of the score.
+    """
+    parts = [
+        F.struct(
+            (-F.lit(weight) * F.col(woe).cast("double")).alias("order"), F.lit(names[woe]).alias("feature"),
+            F.col(names[woe]).cast("double").alias("value"), F.col(woe).cast("double").alias("woe"),
+            (F.lit(weight) * F.col(woe).cast("double")).alias("contribution"),
+        )
+        for weight, woe in zip(model.coefficients, model.feature_names)
+    ]
+    ranked = df.select(key, F.posexplode(F.array_sort(F.array(*parts))).alias("position", "r"))
+    return ranked.select(key, "r.feature", "r.value", "r.woe", "r.contribution", (F.col("position") + 1).alias("rank"))
+
+
 class LinearRiskScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Scores WoE columns with a stored logistic model (persistable stage)."""
 
@@ -111,6 +129,17 @@ class LinearRiskScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable
         return score(dataset, m, [self.getOrDefault("keyCol")])
 
 
+def load_saved_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved pipeline; ``FileNotFoundError`` if there is none at ``path``."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no saved pipeline at {path}") from e
+    return PipelineModel.load(path)
+
+
 def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Attaches each request to its named customer's aggregates; skew-aware.
 

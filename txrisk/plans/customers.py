@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,9 +101,14 @@ FROM ok CROSS JOIN st
 LABEL_DISTRIBUTION_COLUMNS = ["is_high_risk", "customers", "percentage"]
 
 
-def customer_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer: the six features, RFM values and the latest times."""
-    return feat.with_rfm(feat.customer_summary(load_clean(spark, folder)))
+def customer_table(spark: SparkSession, folder: str, value: str = "Value", time: str = "TransactionStartTime") -> DataFrame:
+    """Per customer: the six features, RFM values and the latest times.
+
+    ``value`` and ``time`` name the clean columns that count as the
+    transaction's value and time.
+    """
+    chosen = {"Value": F.col(value), "TransactionStartTime": F.col(time)}
+    return feat.with_rfm(feat.customer_summary(load_clean(spark, folder).withColumns(chosen)))
 
 
 def customer_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,10 +144,15 @@ class LabelRun:
 
 
 def run_labels(
-    spark: SparkSession, folder: str, k: int = 3, max_iter: int = 300, tol: float = 1e-4
+    spark: SparkSession, folder: str, k: int = 3, max_iter: int = 300, tol: float = 1e-4,
+    value: str = "Value", time: str = "TransactionStartTime",
 ) -> LabelRun:
     """Fits the proxy label on all clean rows and labels the same customers."""
-    table = cut_lineage(customer_table(spark, folder))
+    return label_table(cut_lineage(customer_table(spark, folder, value, time)), k, max_iter, tol)
+
+
+def label_table(table: DataFrame, k: int = 3, max_iter: int = 300, tol: float = 1e-4) -> LabelRun:
+    """Fits the proxy label on a materialized customer table and labels its customers."""
     labeler = seg.ProxyLabeler(k, max_iter, tol)
     state, km = labeler.fit(table.select(KEY, *seg.RFM))
     labelled = labeler.transform(table.select(KEY, *seg.RFM), state).select(KEY, "Cluster", "is_high_risk")
@@ -204,6 +215,16 @@ def customer_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return customer_matrix_from(run_labels(spark, folder))
 
 
+def preview_customer_matrix(
+    spark: SparkSession, folder: str, columns: Sequence[str] = (KEY, "total_amount", "avg_transaction_hour", "is_high_risk"), n: int = 5
+) -> DataFrame:
+    """Chosen columns of the first ``n`` customers by id."""
+    matrix = customer_matrix(spark, folder)
+    if unknown := [c for c in columns if c not in matrix.columns]:
+        raise ValueError(f"the customer matrix has no column {', '.join(unknown)}")
+    return matrix.orderBy(KEY).limit(n).select(*columns)
+
+
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     run = run_labels(spark, folder)
     return seg.cluster_profile(run.labels, run.state, run.k)

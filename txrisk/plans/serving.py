@@ -7,8 +7,6 @@ model's coefficients inlined.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.request_body import with_request_fields
 from txrisk.functions.rows import keep_where
 from txrisk.operators import metrics, registry, scoring
-from txrisk.operators.scoring import LinearRiskScorer, resolve_model
+from txrisk.operators.scoring import LinearRiskScorer, load_saved_pipeline, resolve_model
 from txrisk.plans.customers import customer_aggregates as customer_aggregates_job
 from txrisk.plans.encoding import run_design
 from txrisk.plans.transactions import CLEAN_ROWS_SQL
@@ -264,10 +262,7 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_with_saved_pipeline(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
     """Loads a saved scoring pipeline (failing first if it is missing) and applies it."""
-    local = path.replace("file:", "", 1)
-    if "://" not in path and not os.path.exists(local):
-        raise FileNotFoundError(f"no saved pipeline at {path}")
-    loaded = PipelineModel.load(path)
+    loaded = load_saved_pipeline(spark, path)
     return loaded.transform(features).select(KEY, "risk_probability", "risk_class", "model_version")
 
 
