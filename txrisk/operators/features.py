@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.parsing import strip_ws
 from txrisk.schema import KEY
 from txrisk.session import cut_lineage
 
@@ -57,6 +58,22 @@ def temporal_features(summary: DataFrame) -> DataFrame:
     return summary.select(KEY, "avg_transaction_hour", "mode_transaction_month")
 
 
+#: Usage features: the column and the text that each of them counts.
+USAGE = {
+    "airtime_count": ("ProductCategory", "airtime"),
+    "financial_services_count": ("ProductCategory", "financial_services"),
+    "channel_1_count": ("ChannelId", "channelid_1"),
+    "channel_2_count": ("ChannelId", "channelid_2"),
+    "channel_3_count": ("ChannelId", "channelid_3"),
+    "channel_5_count": ("ChannelId", "channelid_5"),
+}
+
+
+def usage_counts(clean: DataFrame) -> DataFrame:
+    """How often each customer used the common categories and channels, white space around them and case aside."""
+    return clean.groupBy(KEY).agg(*(F.count_if(F.lower(strip_ws(F.col(c))) == text).alias(name) for name, (c, text) in USAGE.items()))
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Number of whole 24-hour periods from ``start`` to ``end``, rounded down."""
     return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(DAY_MICROS)).cast("bigint")

@@ -9,6 +9,8 @@ available as an MLlib Transformer so that it can be saved inside a pipeline.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -129,17 +131,37 @@ class LinearRiskScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable
         return score(dataset, m, [self.getOrDefault("keyCol")])
 
 
-def load_saved_pipeline(spark: SparkSession, path: str) -> PipelineModel:
-    """A saved pipeline; ``FileNotFoundError`` if there is none at ``path``."""
+@contextmanager
+def _missing_means(message: str) -> Iterator[None]:
+    """Turns Spark's report of a missing path into ``FileNotFoundError``."""
     try:
-        spark.read.text(f"{path}/metadata")
+        yield
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise FileNotFoundError(f"no saved pipeline at {path}") from e
+        raise FileNotFoundError(message) from e
+
+
+def load_saved_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved pipeline; ``FileNotFoundError`` if there is none at ``path``."""
+    with _missing_means(f"no saved pipeline at {path}"):
+        spark.read.text(f"{path}/metadata")
     return PipelineModel.load(path)
 
 
+def winner_path(saved: str, version: int) -> str:
+    """Where a leaderboard run that writes below ``saved`` keeps the model of a version."""
+    return f"{saved}/registry/{BEST_MODEL}/v{version}"
+
+
+def load_winner(spark: SparkSession, saved: str) -> tuple[PipelineModel, str, int]:
+    """The winner that a leaderboard run saved below ``saved``, with its family and version."""
+    with _missing_means(f"no leaderboard run at {saved}"):
+        versions = spark.read.parquet(f"{saved}/model_versions")
+    newest = versions.filter(F.col("model_name") == BEST_MODEL).orderBy(F.desc("version")).first()
+    return load_saved_pipeline(spark, winner_path(saved, newest["version"])), newest["family"], newest["version"]
+
+
 def match_requests(requests: DataFrame, aggregates: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """Attaches each request to its named customer's aggregates; skew-aware.
 

@@ -6,15 +6,17 @@ table and both transform modes then work from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import binning, sampling
+from txrisk.operators.features import USAGE, usage_counts
 from txrisk.operators.woe import WoeEncoder, WoeEncoderModel, woe_table as build_woe_table
 from txrisk.plans.customers import LabelRun, customer_matrix_from, customer_table, run_labels
-from txrisk.plans.transactions import CLEAN_ROWS_SQL
+from txrisk.plans.transactions import CLEAN_ROWS_SQL, load_clean
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.session import cut_lineage, run_folder
 
@@ -133,8 +135,8 @@ def bin_count(spark: SparkSession, folder: str) -> DataFrame:
     return binning.bin_counts(_features(spark, folder), FEATURES)
 
 
-def _bins(matrix: DataFrame) -> dict[str, int]:
-    return {r["feature"]: r["n_bins"] for r in binning.bin_counts(matrix, FEATURES).collect()}
+def _bins(matrix: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, int]:
+    return {r["feature"]: r["n_bins"] for r in binning.bin_counts(matrix, features).collect()}
 
 
 def quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,15 +182,22 @@ def approx_quantile_bins(spark: SparkSession, folder: str, accuracy: int = 10_00
     return binning.edges_frame(spark, edges, FEATURES)
 
 
+def _woe_table(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    edges = binning.quantile_edges(binning.long_values(matrix, features), _bins(matrix, features))
+    return build_woe_table(matrix, features, LABEL, edges)
+
+
 def woe_table(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _numeric(spark, folder)
-    edges = binning.quantile_edges(binning.long_values(matrix, FEATURES), _bins(matrix))
-    return build_woe_table(matrix, FEATURES, LABEL, edges)
+    return _woe_table(_numeric(spark, folder), FEATURES)
 
 
 def information_value(spark: SparkSession, folder: str) -> DataFrame:
-    table = woe_table(spark, folder)
-    names = spark.createDataFrame([(f, i) for i, f in enumerate(FEATURES)], "feature string, _pos int")
+    return _information(woe_table(spark, folder), FEATURES)
+
+
+def _information(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``feature, iv, n_bins`` of each feature, also of those without bins."""
+    names = table.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     per = table.groupBy("feature").agg(F.sum("iv_part").alias("iv"), F.count(F.lit(1)).alias("n_bins"))
     return (
         names.join(per, "feature", "left")
@@ -200,6 +209,24 @@ def information_value(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def candidate_feature_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """How well category and channel usage would separate high-risk customers.
+
+    The candidate features are also written as a table, one row per customer.
+    """
+    path = f"{run_folder(spark, 'candidate_features')}/features"
+    usage_counts(load_clean(spark, folder)).write.parquet(path)
+    return screen_features(spark.read.parquet(path), run_labels(spark, folder).labels, list(USAGE))
+
+
+def screen_features(counts: DataFrame, labels: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per count feature: the customers with any, its bins and its information value."""
+    users = counts.unpivot([KEY], list(features), "feature", "value").groupBy("feature").agg(F.count_if(F.col("value") > 0).alias("users"))
+    matrix = cut_lineage(counts.join(labels.select(KEY, LABEL), KEY, "left"))
+    named = _information(_woe_table(matrix, features), features).join(users, "feature", "left")
+    return named.select("feature", F.coalesce("users", F.lit(0)).alias("users"), "n_bins", "iv")
+
+
 def woe_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fits the encoder on all customers, saves it and lists its bins."""
     encoder = run_design(spark, folder).encoder
