@@ -68,6 +68,6 @@ def test_usage_features_and_their_value(spark):
     assert got == {"a": (2, 0, 2, 0, 0, 0), "b": (0,) * 6, "c": (0, 1, 0, 0, 0, 1), "d": (1, 0, 0, 0, 0, 0)}
     labels = spark.createDataFrame([("a", 1), ("b", 0), ("c", 0), ("d", 0)], "CustomerId string, is_high_risk int")
     screen = {r.feature: r for r in encoding.screen_features(counts, labels, list(USAGE)).collect()}
-    assert set(screen) == set(USAGE) and {f: r.users for f, r in screen.items()} == dict(zip(USAGE, (1, 1, 1, 0, 0, 1)))
+    assert set(screen) == set(USAGE) and {f: r.users for f, r in screen.items()} == dict(zip(USAGE, (2, 1, 1, 0, 0, 1)))
     # Edges 0, 1 and 2: only the high-risk customer is in the upper bin.
     assert screen["airtime_count"].iv > 1 and screen["channel_2_count"].iv == 0.0 and all(r.iv >= 0 for r in screen.values())
