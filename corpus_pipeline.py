@@ -22,8 +22,14 @@ from txrisk.llm.tables import keep, read_benchmark, read_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language, and fills in the language where the source gave none."""
+    """Drops documents in no language, and fills in the language where the source gave none.
+
+    Without any labelled document the languages stay unknown, and only
+    documents without a letter are dropped.
+    """
     model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = identify_languages(docs, model, *docs.columns).where(F.col("lang_pred") != UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -33,3 +33,10 @@ def test_stages(spark, tmp_path):
     assert "jo.doe" not in last.text and last.n_chars == len(last.text) and last.lang == "en"
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == ids[-1] and packed.select("sequence_id").distinct().count() == 1
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, "A text."), (2, None), (3, "12 34 !!"), (4, "Ещё текст"), (5, "")]
+    docs = spark.createDataFrame([(*r, None, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(1, None), (4, None)]
