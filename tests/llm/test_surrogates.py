@@ -32,6 +32,18 @@ def test_formats_and_coreference(spark):
     assert replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_national_phone_and_card_formats(spark):
+    private = ["415-555-0132", "415.555.0132", "1-415-555-0132", "030 1234567", "030/1234567", "020 7946 0958", "01 23 45 67 89", "8 (495) 123-45-67", "495 123-45-67", "612 34 56 78", "91 234 56 78", "3782 822463 10005", "3056-930902-5904"]
+    clean = ["2023-01-15", "01.02.2023", "05-12-2023 10:30", "01/02/2023 1234", "1,415,555,013", "978-3-16-148410-0", "0.5 1234", "10 000 000", "2023 123456 12345", "12-34-56", "100 200 300"]
+    docs = spark.createDataFrame([(n, f"See {x}, or not.", None) for n, x in enumerate(private + clean)], SCHEMA)
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k", "n").collect()}
+    for n, x in enumerate(private + clean):
+        if x in clean:
+            assert got[n].text == f"See {x}, or not."
+        else:
+            assert got[n].n == 1 and x not in got[n].text and re.sub(r"\d", "0", got[n].text) == re.sub(r"\d", "0", f"See {x}, or not.")
+
+
 def test_distinct_values_stay_distinct(spark):
     # Two-letter surnames collide often, so several attempts are needed.
     names = spark.range(26 * 26).select(F.concat(F.lit("Mr. "), F.char(65 + F.col("id") % 26), F.char((97 + F.col("id") / 26).cast("int"))).alias("value"))

@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.tables import keep, read_documents
 
+#: Phone numbers as written within a country: Russian, North American, with a trunk zero (nine digits at least, no date), French and Spanish.
+_NATIONAL = (
+    r"(?:8[ -]?)?(?:\(\d{3}\)|\d{3})[ -]?\d{3}-\d{2}-\d{2}",
+    r"(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}",
+    r"(?!\d{2}[./-]\d{2}[./-]\d{4})(?=(?:[ ./-]?\d){9,12}(?!\d))0\d{1,4}[ ./-]\d{2,8}(?:[ .-]\d{2,6}){0,4}",
+    r"[6-9]\d{2}(?:(?:[ .-]\d{2}){3}|(?:-\d{3}){2})",
+    r"9\d[ .-]\d{3}[ .-]\d{2}[ .-]\d{2}",
+)
 #: Kinds in the order in which they are tried at each position.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
+    "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<![\d+])3\d{3}[ -]\d{6}[ -]\d{4,5}(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)"
+    rf"|(?<![\d+])(?<!\d[.,/-])(?:{'|'.join(_NATIONAL)})(?![.,/-]?\d)",
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 _FEMALE = r"^(Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
@@ -64,7 +73,7 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     stream = _stream(value, attempt, key)
     number = lambda at: F.conv(F.substring(stream, at, 2), 16, 10)
     top = F.substring_index(value, ".", -1)
-    fixed = F.regexp_extract(value, r"^\+\d{1,3}|^", 0)
+    fixed = F.regexp_extract(value, r"^\+\d{1,3}|^0|^", 0)
     title = F.regexp_extract(value, r"^\S+ ", 0)
     names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
