@@ -44,6 +44,22 @@ def test_national_phone_and_card_formats(spark):
             assert got[n].n == 1 and x not in got[n].text and re.sub(r"\d", "0", got[n].text) == re.sub(r"\d", "0", f"See {x}, or not.")
 
 
+def test_a_person_stays_the_same_without_title(spark):
+    text = "Mr. John Smith came. Mr. Smith and Mr Smith sat; John Smith spoke. Smith's hat, John! Smithson and Johnny left. Mrs. Smith stayed."
+    docs = spark.createDataFrame([(1, text, None), (2, "A smith called Smith.", None)], SCHEMA)
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k", "n").collect()}
+    match = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Mr\. (\w+) and Mr (\w+) sat; (\w+) (\w+) spoke\. (\w+)'s hat, (\w+)! Smithson and Johnny left\. Mrs\. (\w+) stayed\.", got[1].text)
+    first, last = {match[n] for n in (1, 5, 8)}, {match[n] for n in (2, 3, 4, 6, 7, 9)}
+    assert len(first) == len(last) == 1 and not (first | last) & {"John", "Smith"} and got[1].n == 7
+    assert got[2].text == "A smith called Smith." and got[2].n == 0
+
+
+def test_first_names_under_one_surname_stay_distinct(spark):
+    names = spark.range(600).select(F.concat(F.lit("Mr. A"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"), F.lit(" Smith")).alias("value"))
+    got = assign_surrogates(names, "key").collect()
+    assert len({r.surrogate for r in got}) == 600 and len({r.surrogate.split()[-1] for r in got}) == 1
+
+
 def test_distinct_values_stay_distinct(spark):
     # Two-letter surnames collide often, so several attempts are needed.
     names = spark.range(26 * 26).select(F.concat(F.lit("Mr. "), F.char(65 + F.col("id") % 26), F.char((97 + F.col("id") / 26).cast("int"))).alias("value"))

@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, phone and card numbers and names after a title
 are detected.  Each distinct value gets one surrogate, derived from a secret
 key, wherever it occurs, so texts stay coherent.  A surrogate keeps the format
 of its value: digits stay digits, vowels vowels, capitals capitals, scripts and
-separators stay, and first names keep the gender of the title.
+separators stay, and first names keep the gender of the title.  First name and
+surname have surrogates of their own, so a person stays the same with another
+title, by surname only, or where the text goes on without a title.
 
 Distinct values keep distinct surrogates: all pairs of the corpus are checked
 against each other and against all values found, and of those that collide all
@@ -13,7 +15,7 @@ but one are derived again until none is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.tables import keep, read_documents
@@ -69,25 +71,18 @@ def _reshape(value: Column, stream: Column) -> Column:
 
 
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of one value; another ``attempt`` gives another surrogate."""
+    """The surrogate of one value, of a name its surname; another ``attempt`` gives another surrogate."""
     stream = _stream(value, attempt, key)
     number = lambda at: F.conv(F.substring(stream, at, 2), 16, 10)
     top = F.substring_index(value, ".", -1)
     fixed = F.regexp_extract(value, r"^\+\d{1,3}|^0|^", 0)
-    title = F.regexp_extract(value, r"^\S+ ", 0)
-    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(_FEMALE), "female").otherwise("male")
-    lists = F.create_map(*(F.lit(x) for (s, g), listed in FIRST_NAMES.items() for x in (f"{s} {g}", listed)))
-    first = F.split(F.element_at(lists, F.concat_ws(" ", script, gender)), " ")
-    drawn = F.element_at(first, (number(1).cast("int") % F.size(first) + 1).cast("int"))
     # A short surname has few look-alikes; after a few attempts it grows.
-    surname = F.concat(_reshape(F.element_at(names, -1), F.substring(stream, 3, 62)), F.when(attempt > 4, _reshape(F.when(script == "latin", "nae").otherwise("нае"), stream)).otherwise(""))
+    surname = F.concat(_reshape(value, F.substring(stream, 3, 62)), F.when(attempt > 4, _reshape(F.when(value.rlike(r"\p{IsCyrillic}"), "нае").otherwise("nae"), stream)).otherwise(""))
     return (
         F.when(kind == "email", F.concat(_reshape(F.left(value, F.length(value) - F.length(top)), stream), top))
         .when(kind == "ip", F.concat_ws(".", number(1), number(3), number(5), number(7)))
         .when(kind == "phone", F.concat(fixed, _reshape(F.substring(value, F.length(fixed) + 1, F.length(value)), stream)))
-        .when(kind == "name", F.concat(title, F.when(F.size(names) > 1, F.concat(drawn, F.lit(" "))).otherwise(""), surname))
+        .when(kind == "name", surname)
         .otherwise(_reshape(value, stream))
     )
 
@@ -99,9 +94,43 @@ def _kind(value: Column) -> Column:
     return chosen
 
 
+def _first_names(names: DataFrame, key: str) -> DataFrame:
+    """``surname, listed, first, new_first`` for distinct first names: drawn by the name itself, with a further name where two would share one under a surname."""
+    lists = F.create_map(*(F.lit(x) for (script, gender), listed in FIRST_NAMES.items() for x in (f"{script} {gender}", listed)))
+    stream = _stream(F.col("first"), F.lit(0), key)
+    drawn = names.withColumns({"at": F.conv(F.substring(stream, 1, 1), 16, 10).cast("int"), "order": stream, "choice": F.split(F.element_at(lists, F.col("listed")), " ")})
+    place = F.row_number().over(Window.partitionBy("surname", "listed", "at").orderBy("order")) - 1
+    more = F.when(F.col("place") > 0, F.split(F.hex("place"), "")).otherwise(F.array().cast("array<string>"))
+    digits = F.concat(F.array(F.hex("at")), more)
+    chosen = F.transform(digits, lambda d: F.element_at("choice", F.conv(d, 16, 10).cast("int") + 1))
+    return drawn.withColumn("place", place).select("surname", "listed", "first", F.array_join(chosen, " ").alias("new_first"))
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``value, kind, surrogate`` for distinct ``values``, with no surrogate twice and none that is a value."""
-    made = keep(values.select("value", _kind(F.col("value")).alias("kind"), F.lit(0).alias("attempt")).withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)), "surrogates")
+    """``value, kind, surrogate`` for distinct ``values``, with no surrogate twice and none that is a value.
+
+    Names with the same surname share the surrogate of the surname, and the
+    same first name before it gives the same surrogate, whatever the title.
+    """
+    value = F.col("value")
+    words = F.split(value, " ")
+    named = F.col("kind") == "name"
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    gender = F.when(value.rlike(_FEMALE), "female").otherwise("male")
+    parts = values.select("value", _kind(value).alias("kind")).withColumns({
+        "surname": F.when(named, F.element_at(words, -1)).otherwise(value), "first": F.when(named & (F.size(words) > 2), words[1]),
+        "listed": F.concat_ws(" ", script, gender), "title": F.when(named, F.concat(words[0], F.lit(" "))).otherwise(""),
+    })
+    single = _assign_distinct(parts.select(F.col("surname").alias("value"), "kind").distinct(), key)
+    first = _first_names(parts.where("first is not null").select("surname", "listed", "first").distinct(), key)
+    whole = parts.join(single.select(F.col("value").alias("surname"), "kind", "surrogate"), ["surname", "kind"]).join(first, ["surname", "listed", "first"], "left")
+    before = F.coalesce(F.concat("new_first", F.lit(" ")), F.lit(""))
+    return whole.select("value", "kind", F.concat("title", before, "surrogate").alias("surrogate"))
+
+
+def _assign_distinct(values: DataFrame, key: str) -> DataFrame:
+    """``value, kind, surrogate`` for surnames and values of other kinds."""
+    made = keep(values.select("value", "kind", F.lit(0).alias("attempt")).withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)), "surrogates")
     while True:
         # Whoever had a surrogate first keeps it.
         owners = made.groupBy("surrogate").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count("*").alias("uses"))
@@ -118,6 +147,26 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         )
 
 
+def _with_untitled(pairs: DataFrame) -> DataFrame:
+    """``key, _surrogates, _pattern``: the surrogates of a text, with those of its names without title, and what finds them all."""
+    old, new = F.split("value", " "), F.split("surrogate", " ")
+    entry = lambda rank, value, surrogate: F.struct(F.lit(rank).alias("rank"), value.alias("value"), surrogate.alias("surrogate"))
+    rest = lambda words, end: F.array_join(F.slice(words, 2, F.size(words) - end), " ")
+    itself = F.array(entry(0, F.col("value"), F.col("surrogate")))
+    alone = F.array(entry(1, F.element_at(old, -1), F.element_at(new, -1)))
+    both = F.array(entry(2, rest(old, 1), rest(new, 1)), entry(3, rest(old, 2), rest(new, 2)))
+    named = F.col("kind") == "name"
+    entries = F.when(named & (F.size(old) > 2), F.concat(itself, alone, both)).when(named, F.concat(itself, alone)).otherwise(itself)
+    # A word that is both a surname and a first name counts as the surname.
+    each = pairs.select("key", F.explode(entries).alias("e")).groupBy("key", "e.value").agg(F.min(F.struct("e.rank", "e.surrogate")).alias("e"))
+    texts = each.groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "e.surrogate"))).alias("_surrogates"),
+        F.sort_array(F.collect_list(F.when(F.col("e.rank") > 0, F.struct(F.length("value").alias("length"), "value"))), asc=False).alias("names"),
+    )
+    untitled = F.concat(F.lit(_ANY + r"|(?<!\p{L})(?:"), F.array_join("names.value", "|"), F.lit(r")(?!\p{L})"))
+    return texts.select("key", "_surrogates", F.when(F.size("names") > 0, untitled).otherwise(_ANY).alias("_pattern"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns stay.
 
@@ -129,9 +178,9 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     found = docs.select(F.unhex(F.sha2(text, 256)).alias("key"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))).alias("value"))
     found = keep(found, "personal-data")
     table = assign_surrogates(found.select("value").distinct(), key)
-    pairs = found.distinct().join(table, "value").groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_surrogates"))
-    matches = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
-    parts = F.arrays_zip(F.split(text, _ANY).alias("before"), matches.alias("found"))
+    pairs = _with_untitled(found.distinct().join(table, "value"))
+    matches = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
+    parts = F.arrays_zip(F.split(text, F.col("_pattern")).alias("before"), matches.alias("found"))
     changed = F.array_join(F.transform(parts, lambda p: F.concat(p["before"], F.coalesce(F.element_at("_surrogates", p["found"]), F.lit("")))), "")
     joined = docs.withColumn("_text_key", F.unhex(F.sha2(text, 256))).join(pairs.withColumnRenamed("key", "_text_key"), "_text_key", "left")
     known = F.col("_surrogates").isNotNull()
