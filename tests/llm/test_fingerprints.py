@@ -46,3 +46,11 @@ def test_changes_are_located(spark):
     df = spark.createDataFrame([("\n".join(lines), "\n".join(new))], "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
     row = df.select(changed_paragraphs(F.col("b"), F.col("a")).alias("new"), changed_paragraphs(F.col("a"), F.col("b")).alias("old"), likeness(F.col("a"), F.col("b")).alias("near")).first()
     assert row.new == [7, 20] and row.old == [7] and 0.9 < row.near < 1
+
+
+def test_long_sentences_keep_leaves_of_unchanged_parts(spark):
+    words = " ".join(f"word{n * n}" for n in range(200))
+    script = "".join(chr(0x4E00 + n * n % 5000) for n in range(400))
+    pairs = [(x, x[: len(x) // 2] + "new" + x[len(x) // 2 :]) for x in (words, script, "same " * 400)]
+    marks = spark.createDataFrame(pairs, "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    assert all(0.5 < r.near < 1 for r in marks.select(likeness(F.col("a"), F.col("b")).alias("near")).collect())

@@ -1,11 +1,12 @@
 """Document fingerprints: a Merkle tree over sentences, paragraphs and sections.
 
-A leaf is the hash of a sentence.  The leaves of a line form a paragraph, and a
+A leaf is the hash of a short sentence or of a part of a longer one, cut at
+places that its words decide, so unchanged parts keep their leaves.  The leaves of a line form a paragraph, and a
 section ends after each paragraph whose own digest ends in 0 to 3, so an
 insertion only moves the borders around it.  The root is the digest of the
 sections' digests.  A fingerprint is written as the root, ``|`` and the leaves,
 with ``;`` after a section, ``,`` after another paragraph and a space between
-sentences; the digests between root and leaves follow from these.  Equal roots
+leaves; the digests between root and leaves follow from these.  Equal roots
 mean equal texts, and where roots differ, the branches that differ say where.
 """
 
@@ -19,11 +20,24 @@ from txrisk.llm.tables import keep, read_documents
 IDS_PER_GROUP = 1024
 
 
+def _parts(sentence: Column) -> Column:
+    """A sentence cut after about every eighth word, where the words on both sides say so, and after 256 characters at the latest.
+
+    From its 25th character on, each character of a word counts as a word, so
+    that scripts without spaces are cut too.  A part keeps a line break as the
+    mark of such a cut; sentences have none themselves.
+    """
+    words = F.split(sentence, r"(?<= )|(?<=[^ ]{24})")
+    following = F.concat(F.slice(words, 2, 1_000_000_000), F.array(F.lit("")))
+    marked = F.zip_with(words, following, lambda a, b: F.when((b != "") & (F.pmod(F.xxhash64(a, b), F.lit(8)) == 0), F.concat(a, F.lit("\n"))).otherwise(a))
+    return F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"[^\n]{1,256}\n?|^$"), F.lit(0))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of one text; null counts as empty."""
     lines = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
-    leaf = lambda sentence: F.right(F.lpad(F.lower(F.hex(F.xxhash64(sentence))), 16, "0"), F.lit(8))
-    paragraphs = F.transform(lines, lambda line: F.array_join(F.transform(F.split(line, r"(?<=[.!?]) "), leaf), " "))
+    leaf = lambda part: F.right(F.lpad(F.lower(F.hex(F.xxhash64(part))), 16, "0"), F.lit(8))
+    paragraphs = F.transform(lines, lambda line: F.array_join(F.transform(F.flatten(F.transform(F.split(line, r"(?<=[.!?]) "), _parts)), leaf), " "))
     closed = F.transform(paragraphs, lambda p: F.concat(p, F.when(F.sha2(p, 256).rlike("[0-3]$"), ";").otherwise(",")))
     tree = F.array_join(closed, "")
     sections = F.transform(F.split(tree, ";"), lambda section: F.sha2(section, 256))
@@ -35,7 +49,7 @@ def _leaves(mark: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are: 1 for equal roots, else the Dice coefficient of their sentences."""
+    """How alike two fingerprints are: 1 for equal roots, else the Dice coefficient of their leaves."""
     root = lambda mark: F.substring_index(mark, "|", 1)
     x, y = _leaves(a), _leaves(b)
     return F.when(root(a) == root(b), 1.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / (F.size(x) + F.size(y)))
