@@ -54,3 +54,13 @@ def test_long_sentences_keep_leaves_of_unchanged_parts(spark):
     pairs = [(x, x[: len(x) // 2] + "new" + x[len(x) // 2 :]) for x in (words, script, "same " * 400)]
     marks = spark.createDataFrame(pairs, "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
     assert all(0.5 < r.near < 1 for r in marks.select(likeness(F.col("a"), F.col("b")).alias("near")).collect())
+
+
+def test_roots_differ_where_short_leaves_agree(spark):
+    texts = spark.range(400_000).select(F.concat(F.lit("Text"), F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.xxhash64("text").bitwiseAND(2**32 - 1).alias("leaf")).agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b")
+    rows = alike.select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).collect()
+    assert rows
+    for r in rows:
+        (root, leaves), (other_root, other_leaves) = r.a.split("|"), r.b.split("|")
+        assert root != other_root and leaves.strip(",;") == other_leaves.strip(",;")

@@ -1,13 +1,13 @@
 """Document fingerprints: a Merkle tree over sentences, paragraphs and sections.
 
 A leaf is the hash of a short sentence or of a part of a longer one, cut at
-places that its words decide, so unchanged parts keep their leaves.  The leaves of a line form a paragraph, and a
-section ends after each paragraph whose own digest ends in 0 to 3, so an
-insertion only moves the borders around it.  The root is the digest of the
-sections' digests.  A fingerprint is written as the root, ``|`` and the leaves,
-with ``;`` after a section, ``,`` after another paragraph and a space between
-leaves; the digests between root and leaves follow from these.  Equal roots
-mean equal texts, and where roots differ, the branches that differ say where.
+places that its words decide, so unchanged parts keep their leaves.  The leaves
+of a line form a paragraph, and a section ends after each paragraph whose own
+digest ends in 0 to 3, so an insertion only moves the borders around it.  The
+root comes from full-length digests of sentences, paragraphs and sections, so
+equal roots mean equal texts; the leaves are shortened and only say where texts
+differ.  A fingerprint is written as the root, ``|`` and the leaves, with ``;``
+after a section, ``,`` after another paragraph and a space between leaves.
 """
 
 from __future__ import annotations
@@ -37,11 +37,18 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of one text; null counts as empty."""
     lines = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
     leaf = lambda part: F.right(F.lpad(F.lower(F.hex(F.xxhash64(part))), 16, "0"), F.lit(8))
-    paragraphs = F.transform(lines, lambda line: F.array_join(F.transform(F.flatten(F.transform(F.split(line, r"(?<=[.!?]) "), _parts)), leaf), " "))
-    closed = F.transform(paragraphs, lambda p: F.concat(p, F.when(F.sha2(p, 256).rlike("[0-3]$"), ";").otherwise(",")))
-    tree = F.array_join(closed, "")
-    sections = F.transform(F.split(tree, ";"), lambda section: F.sha2(section, 256))
-    return F.concat(F.left(F.sha2(F.array_join(sections, ""), 256), F.lit(32)), F.lit("|"), tree)
+    sentences = lambda line: F.split(line, r"(?<=[.!?]) ")
+    digest = lambda line: F.sha2(F.array_join(F.transform(sentences(line), lambda s: F.sha2(s, 256)), ""), 256)
+    leaves = lambda line: F.array_join(F.transform(F.flatten(F.transform(sentences(line), _parts)), leaf), " ")
+    paragraphs = F.transform(lines, lambda line: F.concat(digest(line), F.lit(":"), leaves(line)))
+    closed = F.transform(paragraphs, lambda p: F.concat(p, F.when(F.substring(p, 64, 1).isin(*"0123"), ";").otherwise(",")))
+
+    def written(tree: Column) -> Column:
+        sections = F.transform(F.split(F.regexp_replace(tree, ":[0-9a-f ]*", ""), ";"), lambda section: F.sha2(section, 256))
+        return F.concat(F.left(F.sha2(F.array_join(sections, ""), 256), F.lit(32)), F.lit("|"), F.regexp_replace(tree, "[0-9a-f]{64}:", ""))
+
+    # The array of one element has the tree made once for both of its uses.
+    return F.transform(F.array(F.array_join(closed, "")), written)[0]
 
 
 def _leaves(mark: Column) -> Column:
