@@ -143,7 +143,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encoded(book: Codebook):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "ids", 8_000_000):
+        for batch in small_batches(batches, "ids", 1_000_000):
             ids, at = _ids_of(batch)
             bits, bounds, within = book.encode(ids, at)
             blocks = -(-np.diff(at) // BLOCK_IDS)
@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 def _decoded(book: Codebook, digest_only: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "bits", 8_000_000):
+        for batch in small_batches(batches, "bits", 500_000):
             data, at = flat_text(batch.column("bits"))
             total = batch.column("n_tokens").to_numpy()
             marks = batch.column("checkpoints")

@@ -46,7 +46,7 @@ def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, at - at[0]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1_500_000) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` bytes of text, so that memory doesn't follow the batch size."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
