@@ -50,3 +50,9 @@ def test_matches_brute_force_on_the_corpus(spark, small_dir):
     read = lambda name: [tuple(r) for r in spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).select(*cols[name]).collect()]
     cols = {"documents": ["doc_id", "text"], "benchmark": ["item_id", "text"]}
     assert sorted((tuple(r) for r in contaminated_documents(spark, small_dir).collect()), key=str) == brute_force(read("documents"), read("benchmark"))
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    docs = spark.createDataFrame([(1, "clean words only", "a", "b"), (2, "x the test item y", "c", "d")], "doc_id long, text string, text_hash string, hit_doc string")
+    items = spark.createDataFrame([(1, "the test item")], "item_id long, text string")
+    assert [tuple(r) for r in remove_contaminated(docs, items).collect()] == [(1, "clean words only", "a", "b")]

@@ -40,3 +40,10 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
     docs = spark.createDataFrame([(*r, None, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(1, None), (4, None)]
+
+
+def test_columns_named_like_results_come_back_unchanged(spark, tmp_path):
+    rows = [(n, "the cat and the dog" if n % 2 else "der Hund und die Katze", "en" if n % 2 else "de", "s", 0, "x", 0.5) for n in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, score double")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == set(rows)

@@ -46,3 +46,10 @@ def test_operator_keeps_columns_and_untouched_texts(spark):
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == {1: "own words", 2: "", 3: "short  text"}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    passage = " ".join(f"w{n}" for n in range(40))
+    docs = spark.createDataFrame([(1, passage, "a", "b"), (2, passage, "c", "d")], "doc_id long, text string, text_key string, kept_text string")
+    kept = remove_repeated_passages(docs)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(1, "", "a", "b"), (2, "", "c", "d")}

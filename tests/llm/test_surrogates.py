@@ -68,6 +68,20 @@ def test_distinct_values_stay_distinct(spark):
     assert not {r.surrogate for r in got} & {r.value for r in got}
 
 
+def test_a_full_shape_of_short_values_still_ends(spark):
+    # Made-up addresses of one vowel at a domain of one vowel: all 25 that look alike are taken.
+    taken = [(f"{a}@{b}.com",) for a in "aeiou" for b in "aeiou"]
+    got = assign_surrogates(spark.createDataFrame(taken, "value string"), "key").collect()
+    assert len({r.surrogate for r in got}) == 25 and not {r.surrogate for r in got} & {v for v, in taken}
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    row = (1, "write to jo.doe@mail.example.org", "a", "b", "c")  # made up for the test
+    docs = spark.createDataFrame([row], "doc_id long, text string, text_key string, surrogates string, `Pattern` string")
+    changed = replace_personal_data(docs, "key")
+    assert changed.columns == docs.columns and changed.first()[2:] == row[2:] and changed.first().text != row[1]
+
+
 def test_corpus(spark, small_dir):
     pattern = re.compile(r"[\w.]+@[\w.]+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}")
     before = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").collect()}

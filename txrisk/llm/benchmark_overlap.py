@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.tables import keep, read_benchmark, read_documents
+from txrisk.llm.tables import free_name, keep, read_benchmark, read_documents
 
 WINDOW = 10
 #: Test windows that are sent to every task; a larger set is joined by shuffling.
@@ -76,8 +76,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def _beside(docs: DataFrame, text_hash: str, hits: DataFrame, how: str) -> DataFrame:
-    named = hits.withColumnsRenamed({"doc_id": "_hit_doc", "text_hash": "_hit_hash"})
-    return docs.join(named, docs["doc_id"].eqNullSafe(named["_hit_doc"]) & docs[text_hash].eqNullSafe(named["_hit_hash"]), how)
+    doc, hashed = free_name(docs, "hit_doc"), free_name(docs, "hit_hash")
+    named = hits.withColumnsRenamed({"doc_id": doc, "text_hash": hashed})
+    return docs.join(named, docs["doc_id"].eqNullSafe(named[doc]) & docs[text_hash].eqNullSafe(named[hashed]), how)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -98,8 +99,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a window of a test item."""
-    keyed = docs.withColumn("_text_hash", F.xxhash64(F.col("text").cast("string")))
-    return _beside(keyed, "_text_hash", benchmark_hits(docs, benchmark, window), "left_anti").select(*docs.columns)
+    text_hash = free_name(docs, "text_hash")
+    keyed = docs.withColumn(text_hash, F.xxhash64(F.col("text").cast("string")))
+    return _beside(keyed, text_hash, benchmark_hits(docs, benchmark, window), "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,10 +132,11 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     return LanguageModel(sample, [r.lang for r in sample.select("lang").distinct().collect()])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, *carry: str) -> DataFrame:
-    """``carry`` columns of each row with ``lang_pred`` and ``score`` (0 to 1) for its whole ``text``.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, *carry: str, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``carry`` columns of each row with the language of its whole ``text`` and a score (0 to 1).
 
-    The language is ``und``, with score 0, when the text is null or has no
+    ``names`` are those of the two new columns.  Equal texts get equal
+    results, and repeated rows are judged one by one.  The language is ``und``, with score 0, when the text is null or has no
     letter, or when there is no model.
     """
 
@@ -148,12 +149,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, *carry: str
             score = np.concatenate([f[1] for f in found]) if found else np.zeros(len(texts))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in carry), pa.array(np.where(known, language, UNKNOWN), pa.string()), pa.array(np.where(known, score, 0.0))],
-                [*carry, "lang_pred", "score"],
+                [*carry, *names],
             )
 
     kept = docs.select(*carry, F.col("text").cast("string").alias("text")) if "text" not in carry else docs.select(*carry)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    return kept.mapInArrow(run, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(run, f"{schema}, `{names[0]}` string, `{names[1]}` double")
 
 
 def held_out() -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import connected_components
-from txrisk.llm.tables import keep, read_documents
+from txrisk.llm.tables import free_name, keep, read_documents
 from txrisk.llm.words import LOWER_ASCII, flat_text, hash_windows, hash_words, mix, small_batches, split_words
 
 SHINGLE_WORDS = 5
@@ -227,8 +227,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Rows without an id stay.
     """
-    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long") == kept["_kept"], "left_semi").unionByName(docs.where("doc_id is null"))
+    name = free_name(docs, "kept_id")
+    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(kept, docs["doc_id"].cast("long") == kept[name], "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

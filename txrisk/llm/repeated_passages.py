@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.tables import keep, read_documents
+from txrisk.llm.tables import free_name, keep, read_documents
 from txrisk.llm.words import flat_text, hash_windows, hash_words, small_batches, split_words
 
 WINDOW = 35
@@ -232,9 +232,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     are; rows that are equal or share an id are judged one by one.
     """
     _, remaining = _find(docs, window)
-    left = remaining.select(F.col("text_key").alias("_key"), F.col("kept_text").alias("_kept"))
-    keyed = docs.withColumn("_key", F.unhex(F.sha2(F.col("text").cast("string"), 256)))
-    return keyed.join(left, "_key", "left").withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+    key, kept = free_name(docs, "text_key"), free_name(docs, "kept_text")
+    left = remaining.select(F.col("text_key").alias(key), F.col("kept_text").alias(kept))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(F.col("text").cast("string"), 256)))
+    return keyed.join(left, key, "left").withColumn("text", F.coalesce(kept, "text")).select(*docs.columns)
 
 
 def repeated_passage_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:

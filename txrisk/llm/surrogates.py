@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.tables import keep, read_documents
+from txrisk.llm.tables import free_name, keep, read_documents
 
 #: Phone numbers as written within a country: Russian, North American, with a trunk zero (nine digits at least, no date), French and Spanish.
 _NATIONAL = (
@@ -76,14 +76,15 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     number = lambda at: F.conv(F.substring(stream, at, 2), 16, 10)
     top = F.substring_index(value, ".", -1)
     fixed = F.regexp_extract(value, r"^\+\d{1,3}|^0|^", 0)
-    # A short surname has few look-alikes; after a few attempts it grows.
-    surname = F.concat(_reshape(value, F.substring(stream, 3, 62)), F.when(attempt > 4, _reshape(F.when(value.rlike(r"\p{IsCyrillic}"), "нае").otherwise("nae"), stream)).otherwise(""))
+    # A short value has few look-alikes, and all may be taken; it grows with every fifth attempt.
+    more = lambda letters: _reshape(F.repeat(letters, F.floor(attempt / 5).cast("int")), F.substring(stream, 33, 32))
+    surname = F.concat(_reshape(value, F.substring(stream, 3, 62)), more(F.when(value.rlike(r"\p{IsCyrillic}"), "нае").otherwise("nae")))
     return (
-        F.when(kind == "email", F.concat(_reshape(F.left(value, F.length(value) - F.length(top)), stream), top))
+        F.when(kind == "email", F.concat(more(F.lit("nae")), _reshape(F.left(value, F.length(value) - F.length(top)), stream), top))
         .when(kind == "ip", F.concat_ws(".", number(1), number(3), number(5), number(7)))
-        .when(kind == "phone", F.concat(fixed, _reshape(F.substring(value, F.length(fixed) + 1, F.length(value)), stream)))
+        .when(kind == "phone", F.concat(fixed, _reshape(F.substring(value, F.length(fixed) + 1, F.length(value)), stream), more(F.lit("0"))))
         .when(kind == "name", surname)
-        .otherwise(_reshape(value, stream))
+        .otherwise(F.concat(_reshape(value, stream), more(F.lit("0"))))
     )
 
 
@@ -178,12 +179,14 @@ def replace_personal_data(docs: DataFrame, key: str, count_as: str | None = None
     found = docs.select(F.unhex(F.sha2(text, 256)).alias("key"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))).alias("value"))
     found = keep(found, "personal-data")
     table = assign_surrogates(found.select("value").distinct(), key)
-    pairs = _with_untitled(found.distinct().join(table, "value"))
-    matches = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
-    parts = F.arrays_zip(F.split(text, F.col("_pattern")).alias("before"), matches.alias("found"))
-    changed = F.array_join(F.transform(parts, lambda p: F.concat(p["before"], F.coalesce(F.element_at("_surrogates", p["found"]), F.lit("")))), "")
-    joined = docs.withColumn("_text_key", F.unhex(F.sha2(text, 256))).join(pairs.withColumnRenamed("key", "_text_key"), "_text_key", "left")
-    known = F.col("_surrogates").isNotNull()
+    text_key, by_value, pattern = (free_name(docs, name) for name in ("text_key", "surrogates", "pattern"))
+    pairs = _with_untitled(found.distinct().join(table, "value")).withColumnsRenamed({"_surrogates": by_value, "_pattern": pattern})
+    matches = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split(text, F.col(pattern)).alias("before"), matches.alias("found"))
+    changed = F.array_join(F.transform(parts, lambda p: F.concat(p["before"], F.coalesce(F.element_at(by_value, p["found"]), F.lit("")))), "")
+    pairs = pairs.withColumnRenamed("key", text_key)
+    joined = docs.withColumn(text_key, F.unhex(F.sha2(text, 256))).join(pairs, text_key, "left")
+    known = F.col(by_value).isNotNull()
     columns = [F.when(known, changed).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if count_as:
         columns.append(F.when(known, F.size(matches)).otherwise(0).cast("long").alias(count_as))

@@ -16,6 +16,14 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "benchmark"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``df`` has, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` below the checkpoint folder and reads it back.
 
