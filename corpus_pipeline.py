@@ -9,6 +9,7 @@ off never repeats a finished stage's work within a job.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from txrisk.llm.language_id import UNKNOWN, identify_languages, train_language_m
 from txrisk.llm.near_duplicates import drop_near_duplicates
 from txrisk.llm.packing import pack_documents
 from txrisk.llm.surrogates import replace_personal_data
-from txrisk.llm.tables import keep, read_benchmark, read_documents
+from txrisk.llm.tables import free_name, keep, read_benchmark, read_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +31,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify_languages(docs, model, *docs.columns).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = free_name(docs, "lang_pred")
+    known = identify_languages(docs, model, *docs.columns, names=(found, free_name(docs, "lang_score"))).where(F.col(found) != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +47,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts surrogates in place of personal data; SURROGATE_KEY decides which."""
-    changed = replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "replace this key"))
+    """Puts surrogates in place of personal data; SURROGATE_KEY decides which.
+
+    Without that variable each run draws a key of its own, which nobody can
+    guess, so surrogates then differ between runs.
+    """
+    changed = replace_personal_data(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(16))
     return changed.withColumn("n_chars", F.length("text").cast("long"))
 
 
