@@ -15,39 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import strip_ws
+from txrisk.operators.state import LATEST, customer_state, feature_columns
 from txrisk.schema import KEY
 from txrisk.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
 
 
-def _summary_aggs(columns: list[str]) -> list[Column]:
-    value = F.col("Value")
-    ts = F.col("TransactionStartTime")
-    return [
-        F.count("TransactionId").alias("transaction_count"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("total_amount"),
-        F.avg(value).alias("average_amount"),
-        F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std_amount"),
-        F.avg(F.hour(ts).cast("double")).alias("avg_transaction_hour"),
-        *(F.count_if(F.month(ts) == m).alias(f"_month{m}") for m in range(1, 13)),
-        F.max(ts).alias("last_transaction_time"),
-        F.max("received_at").alias("last_received_at"),
-        F.count(F.lit(1)).alias("rows"),
-    ] + (
-        [F.max((F.col("FraudResult") == 1).cast("int")).alias("has_fraud")] if "FraudResult" in columns else []
-    )
-
-
 def customer_summary(clean: DataFrame) -> DataFrame:
     """One row per customer with every feature the jobs need."""
-    counted = clean.groupBy(KEY).agg(*_summary_aggs(clean.columns))
-    # Twelve counters keep the aggregation in plain columns; the first month with the top count wins.
-    counters = [f"_month{m}" for m in range(1, 13)]
-    month = F.array_position(F.array(*counters), F.greatest(*counters)).cast("int")
-    columns = [c for c in counted.columns if c not in counters]
-    at = columns.index("avg_transaction_hour") + 1
-    return counted.select(*columns[:at], month.alias("mode_transaction_month"), *columns[at:])
+    return summary_of(customer_state(clean))
+
+
+def summary_of(state: DataFrame, *keep: str) -> DataFrame:
+    """The features, latest times and number of rows of customer states."""
+    fraud = ["has_fraud"] if "has_fraud" in state.columns else []
+    features = [column.alias(name) for name, column in feature_columns().items()]
+    return state.select(*keep, KEY, *features, *LATEST, F.col("n_rows").alias("rows"), *fraud)
 
 
 def customer_aggregates(summary: DataFrame) -> DataFrame:

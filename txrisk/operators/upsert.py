@@ -1,12 +1,13 @@
 """Keeping a customer feature table current with daily merges.
 
-The table stores mergeable per-customer state: counts, sum, mean and summed squared deviation of
-Value (combined with Chan's parallel update, the same merge Spark uses inside
-``stddev``), the hour sum and twelve month counts.  Each day's arrivals are
-aggregated into the same state and merged by a full outer join on the
-customer; the features are derived from the state.  Each merge writes a new
-version of the table, and the manifest records the last merged day, so
-re-running a day that is already merged changes nothing.
+Customer state adds up (:mod:`txrisk.operators.state`), so a day is merged by
+writing the state of its arrivals and nothing else: the cost follows the day,
+not the table.  Readers add up the days.  After every month of merges the days
+are folded into one base, which keeps reading cheap.
+
+A manifest beside the data lists what is merged.  A merge counts once its row is
+written; before that, it is simply done again and replaces its own files, so a
+day never counts twice.
 """
 
 from __future__ import annotations
@@ -14,143 +15,86 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.schema import KEY
-
-MONTHS = [f"month_{i}" for i in range(1, 13)]
-STATE_COLUMNS = [KEY, "n_tid", "n", "total", "mean", "sq_dev", "hour_sum", *MONTHS, "last_received_at"]
-
-
-def day_state(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Mergeable state of a batch of clean rows (per customer, and per ``by``)."""
-    month = F.month("TransactionStartTime")
-    return rows.groupBy(*by, KEY).agg(
-        F.count("TransactionId").alias("n_tid"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("Value").alias("total"),
-        F.avg("Value").alias("mean"),
-        (F.coalesce(F.var_pop("Value"), F.lit(0.0)) * F.count(F.lit(1))).alias("sq_dev"),
-        F.sum(F.hour("TransactionStartTime")).cast("double").alias("hour_sum"),
-        *[F.count_if(month == i).alias(f"month_{i}") for i in range(1, 13)],
-        F.max("received_at").alias("last_received_at"),
-    )
-
-
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combines the old and the new state of each customer in one aggregation.
-
-    Both sides are unioned and grouped by customer (a single shuffle with
-    partial aggregation); each group holds at most one old and one new row,
-    picked with ``max_by`` / ``min_by`` and merged with Chan's update.
-    """
-    tagged = old.select(*STATE_COLUMNS, F.lit(0).alias("_new")).unionByName(
-        new.select(*STATE_COLUMNS, F.lit(1).alias("_new"))
-    )
-    values = [c for c in STATE_COLUMNS if c != KEY]
-    grouped = tagged.groupBy(KEY).agg(
-        F.max_by(F.struct(*values), F.when(F.col("_new") == 0, F.lit(1))).alias("a"),
-        F.max_by(F.struct(*values), F.when(F.col("_new") == 1, F.lit(1))).alias("b"),
-        F.max("_new").alias("_has_new"),
-        F.min("_new").alias("_has_old_flag"),
-    )
-    has_a = F.col("_has_old_flag") == 0
-    has_b = F.col("_has_new") == 1
-
-    def side(flag: Column, name: str, c: str) -> Column:
-        return F.when(flag, F.col(f"{name}.{c}"))
-
-    def both(c: str) -> tuple[Column, Column]:
-        return side(has_a, "a", c), side(has_b, "b", c)
-
-    def add(c: str) -> Column:
-        x, y = both(c)
-        return F.coalesce(x + y, x, y)
-
-    na, nb = both("n")
-    ma, mb = both("mean")
-    n = F.coalesce(na + nb, na, nb)
-    delta = mb - ma
-    mean = F.coalesce(ma + delta * nb / n, ma, mb)
-    m2a, m2b = both("sq_dev")
-    m2 = F.coalesce(m2a + m2b + delta * delta * na * nb / n, m2a, m2b)
-    la, lb = both("last_received_at")
-    return grouped.select(
-        KEY,
-        add("n_tid").alias("n_tid"),
-        n.alias("n"),
-        add("total").alias("total"),
-        mean.alias("mean"),
-        m2.alias("sq_dev"),
-        add("hour_sum").alias("hour_sum"),
-        *[add(m).alias(m) for m in MONTHS],
-        F.greatest(la, lb).alias("last_received_at"),
-    )
-
-
-def features_from_state(state: DataFrame) -> DataFrame:
-    best = F.array_max(F.array(*[F.struct(F.col(m).alias("c"), F.lit(-i).alias("neg")) for i, m in enumerate(MONTHS, 1)]))
-    std = F.when(F.col("n") > 1, F.sqrt(F.col("sq_dev") / (F.col("n") - 1))).otherwise(F.lit(0.0))
-    return state.select(
-        KEY,
-        F.col("n_tid").alias("transaction_count"),
-        F.col("total").alias("total_amount"),
-        (F.col("total") / F.col("n")).alias("average_amount"),
-        std.alias("std_amount"),
-        (F.col("hour_sum") / F.col("n")).alias("avg_transaction_hour"),
-        (-best.getField("neg")).cast("int").alias("mode_transaction_month"),
-        "last_received_at",
-    )
+from txrisk.operators.features import summary_of
+from txrisk.operators.state import LATEST, SUMS, customer_state, merge_states
+from txrisk.schema import FEATURES, KEY
 
+DAY = "arrival_day"
+FOLD_AFTER_DAYS = 30
+_STATE = ", ".join([f"{KEY} string", *(f"{name} {kind}" for name, kind in SUMS.items()), *(f"{c} timestamp_ntz" for c in LATEST)])
 
-class FeatureTable:
-    """A versioned customer feature table in ``root``, merged one day at a time.
 
-    The manifest, one row per merged day, is a small table beside the data, so
-    any machine that can read the data can carry on.
-    """
+class FeatureTable:
+    """A customer feature table in ``root``, merged by day of arrival, oldest first."""
 
-    _MANIFEST = "through date, version string"
+    _MANIFEST = "through date, folded date"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._through, self._version = self._last_merge()
+        self._through, self._folded = self._last_merge()
 
-    def _last_merge(self) -> tuple[dt.date | None, str | None]:
+    def _last_merge(self) -> tuple[dt.date | None, dt.date | None]:
         try:
             merges = self.spark.read.schema(self._MANIFEST).json(f"{self.root}/manifest")
+            return tuple(merges.agg(F.max("through"), F.max("folded")).first())
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None, None
-        last = merges.orderBy(F.desc("through")).first()
-        return (last["through"], last["version"]) if last else (None, None)
+
+    def _record(self, through: dt.date, folded: dt.date | None) -> None:
+        self.spark.createDataFrame([(through, folded)], self._MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/manifest")
+        self._through, self._folded = through, folded
 
     def merged_through(self) -> dt.date | None:
         return self._through
 
-    def state(self) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.root}/{self._version}") if self._version else None
-
     def merge_day(self, day: dt.date, rows: DataFrame) -> bool:
         """Merges one arrival day of clean rows; False (and no change) if already merged."""
-        return self.merge_state(day, day_state(rows))
-
-    def merge_state(self, day: dt.date, new: DataFrame) -> bool:
-        """Merges one day's precomputed state; False (and no change) if already merged."""
-        through = self.merged_through()
-        if through is not None and day <= through:
+        return self.merge_days(rows, day, day)
+
+    def merge_days(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> bool:
+        """Merges all days of arrival in ``rows`` that are not merged yet, each as a batch of its own.
+
+        Returns False, and changes nothing, if there is no such day.
+        """
+        day = F.to_date("received_at")
+        first = max((d for d in (first, self._through and self._through + dt.timedelta(days=1)) if d), default=None)
+        for bound, inside in ((first, day >= F.lit(first)), (last, day <= F.lit(last))):
+            if bound:
+                rows = rows.filter(inside)
+        if last and first and last < first:
             return False
-        old = self.state()
-        merged = new if old is None else merge_states(old, new)
-        version = f"v-{day.isoformat()}"
-        merged.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/{version}")
-        # A merge counts once its manifest row is written; before that, it is simply done again.
-        row = self.spark.createDataFrame([(day, version)], self._MANIFEST).coalesce(1)
-        row.write.mode("append").json(f"{self.root}/manifest")
-        self._through, self._version = day, version
+        daily = customer_state(rows.withColumn(DAY, day), (DAY,)).select(DAY, KEY, *SUMS, *LATEST)
+        # Days of any size get files of a fair size.
+        daily.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(f"{self.root}/days")
+        through = last or self._days().agg(F.max(DAY)).first()[0]
+        if through is None or through == self._through:
+            return False
+        self._record(through, self._folded)
+        if self._days().select(DAY).distinct().count() > FOLD_AFTER_DAYS:
+            self.fold()
         return True
 
+    def _days(self) -> DataFrame:
+        """The states of the days after the last fold."""
+        days = self.spark.read.schema(f"{_STATE}, {DAY} date").parquet(f"{self.root}/days")
+        return days.filter(F.col(DAY) > F.lit(self._folded)) if self._folded else days
+
+    def state(self) -> DataFrame:
+        """One state per customer over all merged days."""
+        days = self._days().filter(F.col(DAY) <= F.lit(self._through)).drop(DAY)
+        if self._folded:
+            days = days.unionByName(self.spark.read.schema(_STATE).parquet(f"{self.root}/base-{self._folded}"))
+        return merge_states(days)
+
+    def fold(self) -> None:
+        """Adds up all merged days into a new base."""
+        self.state().write.mode("overwrite").parquet(f"{self.root}/base-{self._through}")
+        self._record(self._through, self._through)
+
     def features(self) -> DataFrame:
-        return features_from_state(self.state())
+        return summary_of(self.state()).select(KEY, *FEATURES, "last_received_at")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import cleaning
-from txrisk.operators.upsert import FeatureTable, day_state
+from txrisk.operators.upsert import FeatureTable
 from txrisk.sources.csv_export import read_csv_export, write_csv_export
 from txrisk.session import run_folder
 from txrisk.sources.tables import read_txn_log
@@ -147,18 +147,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges each arrival day's clean rows into the customer feature table, oldest first.
-
-    Each day's per-customer state is aggregated in one distributed pass and
-    written partitioned by arrival day, so each merge reads only its own day.
-    """
-    out = run_folder(spark, "customer_features")
-    staged = f"{out}/daily_state"
-    daily = day_state(load_clean(spark, folder).withColumn("arrival_day", F.to_date("received_at")), ("arrival_day",))
-    daily.write.mode("overwrite").partitionBy("arrival_day").parquet(staged)
-    states = spark.read.parquet(staged)
-    days = [r[0] for r in states.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    table = FeatureTable(spark, f"{out}/table")
-    for day in days:
-        table.merge_state(day, states.filter(F.col("arrival_day") == F.lit(day)).drop("arrival_day"))
+    """The customer feature table after each day's arrivals were merged into it, oldest day first."""
+    table = FeatureTable(spark, f"{run_folder(spark, 'customer_features')}/table")
+    table.merge_days(load_clean(spark, folder))
     return table.features()
