@@ -2,7 +2,7 @@
 
 Customers are z-scored on recency, frequency and monetary value and clustered
 with Lloyd's k-means.  Every round is one distributed job: the current
-centroids are inlined as literals, each customer is assigned to its nearest
+centroids are part of the query, each customer is assigned to its nearest
 centroid, and a ``groupBy(cluster)`` returns k rows of sums and counts to the
 driver.  Centroid sums are taken as decimals, which add up exactly in any
 order, so clusters do not depend on partitioning.  Seeds are picked by rank,
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.ranking import rank_rows
 from txrisk.schema import KEY
+from txrisk.session import cut_lineage
 
 RFM = ["Recency", "Frequency", "Monetary"]
 Z = ["z_recency", "z_frequency", "z_monetary"]
@@ -84,34 +85,43 @@ def standardize(rfm: DataFrame, scaler: ScalerState) -> DataFrame:
     )
 
 
-def _sq_dist(centroid: list[float]) -> Column:
-    return sum(((F.col(z) - F.lit(float(v))) ** 2 for z, v in zip(Z, centroid)), F.lit(0.0))
-
-
 def nearest(centroids: list[list[float]]) -> tuple[Column, Column]:
-    """(cluster id, squared distance) of the nearest centroid; lowest id on a tie."""
-    best = F.array_min(
-        F.array(*[F.struct(_sq_dist(c).alias("d"), F.lit(j).alias("id")) for j, c in enumerate(centroids)])
-    )
+    """(cluster id, squared distance) of the nearest centroid; lowest id on a tie.
+
+    The centroids stay one array, which keeps the compiled query the same from
+    round to round; single numbers in it would have Spark compile each anew.
+    """
+    own = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centroids])
+    distance = lambda c: sum(((F.col(z) - c[i]) ** 2 for i, z in enumerate(Z)), F.lit(0.0))
+    best = F.array_min(F.transform(own, lambda c, j: F.struct(distance(c).alias("d"), j.alias("id"))))
     return best.getField("id").cast("int"), best.getField("d")
 
 
-def seed_centroids_for(z: DataFrame, ks: list[int]) -> dict[int, list[list[float]]]:
-    """Starting centroids for several k from one ranking of the customers.
+def seed_parts(z: DataFrame, ks: dict[str, list[int]]) -> dict[str, dict[int, list[list[float]]]]:
+    """Starting centroids for each ``part`` of ``z`` and each number of clusters wanted of it.
 
     Centroid j of k starts at the customer ranked floor((2j+1) n / 2k) by
-    (Recency, key); every k reads its positions from the same ranked table.
+    (Recency, key); all positions are read from one ranking.
     """
-    n = z.count()
-    for k in ks:
-        if n < k:
-            raise ValueError(f"k-means needs at least {k} customers, found {n}")
-    positions = {k: [((2 * j + 1) * n) // (2 * k) for j in range(k)] for k in ks}
-    wanted = sorted({p for ps in positions.values() for p in ps})
-    ranked = rank_rows(z.select(KEY, "Recency", *Z), order_by=["Recency", KEY])
-    rows = ranked.filter(F.col("_rank").isin(wanted)).select("_rank", *Z).collect()
-    by_rank = {r["_rank"]: [float(r[c]) for c in Z] for r in rows}
-    return {k: [by_rank[p] for p in ps] for k, ps in positions.items()}
+    sizes = {r["part"]: r["count"] for r in z.groupBy("part").count().collect()}
+    positions = {}
+    for part, wanted in ks.items():
+        n = sizes.get(part, 0)
+        if wanted and n < max(wanted):
+            raise ValueError(f"k-means needs at least {max(wanted)} customers, found {n}")
+        positions[part] = {k: [((2 * j + 1) * n) // (2 * k) for j in range(k)] for k in wanted}
+    ranked = rank_rows(z.select("part", KEY, "Recency", *Z), order_by=["Recency", KEY], group_by=["part"])
+    wanted = F.lit(False)
+    for part, by_k in positions.items():
+        wanted |= (F.col("part") == part) & F.col("_rank").isin(sorted({p for ps in by_k.values() for p in ps}))
+    rows = ranked.filter(wanted).select("part", "_rank", *Z).collect()
+    at = {(r["part"], r["_rank"]): [float(r[c]) for c in Z] for r in rows}
+    return {part: {k: [at[part, p] for p in ps] for k, ps in by_k.items()} for part, by_k in positions.items()}
+
+
+def seed_centroids_for(z: DataFrame, ks: list[int]) -> dict[int, list[list[float]]]:
+    """Starting centroids of all of ``z`` for several numbers of clusters."""
+    return seed_parts(z.withColumn("part", F.lit("all")), {"all": ks})["all"]
 
 
 def seed_centroids(z: DataFrame, k: int) -> list[list[float]]:
@@ -119,48 +129,93 @@ def seed_centroids(z: DataFrame, k: int) -> list[list[float]]:
     return seed_centroids_for(z, [k])[k]
 
 
-def lloyd(
-    z: DataFrame,
-    k: int = 3,
-    max_iter: int = 300,
-    tol: float = 1e-4,
-    init: list[list[float]] | None = None,
-) -> KMeansResult:
-    """Deterministic Lloyd rounds over a materialized z-score table."""
-    centroids = init or seed_centroids(z, k)
-    result = KMeansResult(centroids=centroids)
+def assign_runs(z: DataFrame, centroids: dict[str, list[list[float]]], parts: dict[str, str] | None = None) -> DataFrame:
+    """``z`` once for each run, with ``run``, ``Cluster`` and ``_distance``.
+
+    ``parts`` names the part of ``z`` that a run clusters; without it every
+    run clusters all customers.
+    """
+    found = []
+    for run, own in centroids.items():
+        cid, distance = nearest(own)
+        row = F.struct(F.lit(run).alias("run"), cid.alias("Cluster"), distance.alias("_distance"))
+        found.append(F.when(F.col("part") == parts[run], row) if parts else row)
+    return z.select("*", F.inline(F.array_compact(F.array(*found))))
+
+
+def lloyd_runs(
+    z: DataFrame, starts: dict[str, list[list[float]]], max_iter: int = 300, tol: float = 1e-4, parts: dict[str, str] | None = None
+) -> dict[str, KMeansResult]:
+    """Deterministic Lloyd rounds of several runs over one materialized z-score table.
+
+    All runs advance in the same job, one per round; a run that has settled
+    drops out.
+    """
+    results = {run: KMeansResult(centroids=centroids) for run, centroids in starts.items()}
+    moving = list(starts)
     for r in range(1, max_iter + 1):
-        cid, dist = nearest(centroids)
         stats = (
-            z.select(cid.alias("c"), dist.alias("d"), *Z)
-            .groupBy("c")
+            assign_runs(z, {run: results[run].centroids for run in moving}, parts)
+            .groupBy("run", "Cluster")
             .agg(
                 F.count(F.lit(1)).alias("n"),
-                F.sum("d").alias("inertia"),
+                F.sum("_distance").alias("inertia"),
                 *[F.sum(F.col(c).cast(_SUM_TYPE)).alias(c) for c in Z],
             )
             .collect()
         )
-        by_id = {row["c"]: row for row in stats}
-        moved = []
-        sizes = []
-        for j in range(k):
-            row = by_id.get(j)
-            if row is None or row["n"] == 0:
-                moved.append(centroids[j])
-                sizes.append(0)
-                continue
-            n = row["n"]
-            moved.append([float(Decimal(row[c]) / Decimal(n)) for c in Z])
-            sizes.append(int(n))
-        shift = sum((a - b) ** 2 for old, new in zip(centroids, moved) for a, b in zip(old, new))
-        inertia = float(sum(row["inertia"] for row in stats))
-        result.rounds.append(KMeansRound(r, shift, inertia, sizes))
-        centroids = moved
-        if shift <= tol:
+        by_id = {(row["run"], row["Cluster"]): row for row in stats}
+        for run in list(moving):
+            old, new, sizes = results[run].centroids, [], []
+            for j, centroid in enumerate(old):
+                row = by_id.get((run, j))
+                sizes.append(int(row["n"]) if row else 0)
+                new.append([float(Decimal(row[c]) / Decimal(row["n"])) for c in Z] if row else centroid)
+            shift = sum((a - b) ** 2 for before, after in zip(old, new) for a, b in zip(before, after))
+            inertia = float(sum(row["inertia"] for (name, _), row in by_id.items() if name == run))
+            results[run].rounds.append(KMeansRound(r, shift, inertia, sizes))
+            results[run].centroids = new
+            if shift <= tol:
+                moving.remove(run)
+        if not moving:
             break
-    result.centroids = centroids
-    return result
+    return results
+
+
+def lloyd(
+    z: DataFrame,
+    k: int = 3,
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    init: list[list[float]] | None = None,
+) -> KMeansResult:
+    """Deterministic Lloyd rounds over a materialized z-score table."""
+    return lloyd_runs(z, {"all": init or seed_centroids(z, k)}, max_iter, tol)["all"]
+
+
+def label_runs(rfm: DataFrame, runs: dict[str, tuple[str, int]]) -> DataFrame:
+    """``run, part``, key, ``Cluster`` and ``is_high_risk`` of every customer under each run.
+
+    ``rfm`` holds the RFM values of one or more ``part``s; a run names its
+    part and its number of clusters.  Each part is scaled by itself.  Customers
+    with a monetary value that isn't finite have no label and no row.
+    """
+    usable = rfm.filter(finite(F.col("Monetary")))
+    moments = [f(F.col(c).cast("double")).alias(f"{name}_{c}") for c in RFM for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]
+    scales = usable.groupBy("part").agg(*moments)  # one row per part
+    sd = lambda c: F.when(F.col(f"sd_{c}") == 0, 1.0).otherwise(F.col(f"sd_{c}"))
+    scaled = usable.join(F.broadcast(scales), "part").select(
+        "part", KEY, *RFM, *[((F.col(c).cast("double") - F.col(f"mean_{c}")) / sd(c)).alias(z) for z, c in zip(Z, RFM)]
+    )
+    z = cut_lineage(scaled)
+    parts = {run: part for run, (part, _) in runs.items()}
+    seeds = seed_parts(z, {part: sorted({k for p, k in runs.values() if p == part}) for part in set(parts.values())})
+    found = lloyd_runs(z, {run: seeds[part][k] for run, (part, k) in runs.items()}, parts=parts)
+    assigned = assign_runs(z, {run: result.centroids for run, result in found.items()}, parts)
+    recency = assigned.groupBy("run", "Cluster").agg(F.avg(F.col("Recency").cast("double")).alias("recency"))
+    # One row per run: the cluster of the highest mean recency, the lowest number on a tie.
+    high = recency.groupBy("run").agg(F.min(F.struct((-F.col("recency")).alias("order"), "Cluster")).alias("top")).select("run", F.col("top.Cluster").alias("high"))
+    return assigned.join(F.broadcast(high), "run").select("run", "part", KEY, "Cluster", (F.col("Cluster") == F.col("high")).cast("int").alias("is_high_risk"))
 
 
 def assign_clusters(z: DataFrame, centroids: list[list[float]]) -> DataFrame:
@@ -186,12 +241,13 @@ class ProxyLabeler:
     def __init__(self, k: int = 3, max_iter: int = 300, tol: float = 1e-4):
         self.k, self.max_iter, self.tol = k, max_iter, tol
 
-    def fit(self, rfm: DataFrame, materialize=None) -> tuple[ProxyLabelState, KMeansResult]:
+    def fit(self, rfm: DataFrame) -> tuple[ProxyLabelState, KMeansResult]:
         scaler = fit_scaler(rfm)
         z = standardize(rfm, scaler).select(KEY, *RFM, *Z)
-        z = materialize(z) if materialize else z.persist()
+        z = z.persist()
         km = lloyd(z, self.k, self.max_iter, self.tol)
         high, mean_rec = pick_high_risk(assign_clusters(z, km.centroids))
+        z.unpersist()
         return ProxyLabelState(scaler, km.centroids, high, mean_rec), km
 
     @staticmethod

@@ -252,7 +252,7 @@ def rfm_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def _z_table(spark: SparkSession, folder: str) -> DataFrame:
     rfm = cut_lineage(feat.rfm_metrics(feat.customer_summary(load_clean(spark, folder))))
-    return seg.standardize(rfm, seg.fit_scaler(rfm)).persist()
+    return cut_lineage(seg.standardize(rfm, seg.fit_scaler(rfm)))
 
 
 def rfm_kmeans(spark: SparkSession, folder: str, k: int = 3, max_iter: int = 300, tol: float = 1e-4) -> DataFrame:
@@ -266,18 +266,13 @@ def kmeans_inertia_by_k(spark: SparkSession, folder: str, ks=range(2, 9)) -> Dat
     z = _z_table(spark, folder)
     n = z.count()
     ks = [k for k in ks if k <= n]
-    seeds = seg.seed_centroids_for(z, ks) if ks else {}
-    rows = []
-    for k in ks:
-        km = seg.lloyd(z, k, init=seeds[k])
-        stats = (
-            seg.assign_clusters(z, km.centroids)
-            .groupBy("Cluster")
-            .agg(F.sum("_distance").alias("inertia"))
-            .collect()
-        )
-        rows.append((k, float(sum(r["inertia"] for r in stats)), len(stats)))
-    return spark.createDataFrame(rows, "k int, inertia double, non_empty int")
+    if not ks:
+        return spark.createDataFrame([], "k int, inertia double, non_empty int")
+    found = seg.lloyd_runs(z, {str(k): start for k, start in seg.seed_centroids_for(z, ks).items()})
+    assigned = seg.assign_runs(z, {run: result.centroids for run, result in found.items()})
+    return assigned.groupBy(F.col("run").cast("int").alias("k")).agg(
+        F.sum("_distance").alias("inertia"), F.count_distinct("Cluster").cast("int").alias("non_empty")
+    )
 
 
 def kmeans_round_trace(spark: SparkSession, folder: str, k: int = 3, max_iter: int = 300, tol: float = 1e-4) -> DataFrame:
