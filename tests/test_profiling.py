@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +71,14 @@ def test_column_profile_counts(spark, small_dir):
     assert prof["TransactionId"]["non_null"] == raw.filter(F.col("TransactionId").isNotNull()).count()
     assert prof["received_at"]["data_type"] == "timestamp_ntz"
     assert {r["position"] for r in prof.values()} == set(range(1, 18))
+
+
+def test_density_equals_all_kernels_at_all_points(spark):
+    xs = [0.0] * 40 + [float(i % 11) for i in range(60)] + [5000.0, 90000.0, 90001.5]
+    s, n, a, b = statistics.stdev(xs), len(xs), min(xs), max(xs)
+    h = s * n**-0.2
+    for r in profiling.value_density(_values(spark, xs)).collect():
+        x = a + r["point"] * (b - a) / 199
+        plain = sum(math.exp(-(((x - v) / h) ** 2) / 2) for v in xs) / (n * h * math.sqrt(2 * math.pi))
+        assert r["x"] == pytest.approx(x) and r["density"] == pytest.approx(plain, rel=1e-9, abs=1e-300)
+        assert r["count_scale"] == pytest.approx(plain * n * (b - a) / 50)

@@ -65,7 +65,7 @@ def describe(long: DataFrame, columns: Sequence[str]) -> DataFrame:
     off = F.col("v") - F.col("mean")
     # At most one row per column of the export.
     spread = running.join(F.broadcast(sums), group).groupBy(*group).agg(F.sum(off * off * F.col("n")).alias("_squares"))
-    stats = sums.join(spread, group).join(quantiles(running, "v", group, QUARTILES), group)
+    stats = sums.join(F.broadcast(spread), group).join(F.broadcast(quantiles(running, "v", group, QUARTILES)), group)
     return _in_order(stats.withColumn("std", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1)))), columns)
 
 
@@ -109,8 +109,9 @@ def value_histogram(values: DataFrame, col: str = "v", bins: int = 50) -> DataFr
 def value_density(values: DataFrame, col: str = "v", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian KDE (bandwidth s n^-1/5) on an evenly spaced grid, also scaled to counts.
 
-    Values are first reduced to (value, multiplicity); the grid has a fixed
-    number of points, so broadcasting it is bounded whatever the data size.
+    Values are first reduced to (value, multiplicity).  Each then adds only to
+    the points within 39 bandwidths of it: beyond, its share is 0 in double
+    precision.
     """
     spark = values.sparkSession
     finite = values.filter(is_finite(F.col(col)))
@@ -125,13 +126,17 @@ def value_density(values: DataFrame, col: str = "v", points: int = 200, bins: in
     grid = spark.createDataFrame(
         [(j, a + j * (b - a) / (points - 1)) for j in range(points)], "point int, x double"
     )
+    position, reach = (F.col("v") - a) * F.lit((points - 1) / (b - a)), 39 * h * (points - 1) / (b - a)
+    first = F.greatest(F.ceil(position - reach), F.lit(0)).cast("int")
+    last = F.least(F.floor(position + reach), F.lit(points - 1)).cast("int")
+    near = F.when(first <= last, F.sequence(first, F.greatest(first, last)))
     distinct = finite.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("w"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    u = (F.col("x") - F.col("v")) / F.lit(h)
+    u = (F.lit(a) + F.col("point") * F.lit(b - a) / F.lit(points - 1) - F.col("v")) / F.lit(h)
     kernel = F.col("w") * F.lit(norm) * F.exp(-0.5 * u * u)
-    sums = distinct.crossJoin(F.broadcast(grid)).groupBy("point", "x").agg(F.sum(kernel).alias("_k"))
-    density = F.col("_k") / F.lit(n * h)
-    return sums.select(
+    sums = distinct.select("v", "w", F.explode(near).alias("point")).groupBy("point").agg(F.sum(kernel).alias("_k"))
+    density = F.coalesce("_k", F.lit(0.0)) / F.lit(n * h)
+    return grid.join(F.broadcast(sums), "point", "left").select(
         "point", "x", density.alias("density"), (density * F.lit(n * (b - a) / bins)).alias("count_scale")
     )
 
@@ -153,7 +158,7 @@ def channel_counts(raw: DataFrame, col: str) -> DataFrame:
 
 
 def box_stats(values: DataFrame, group: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group.
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group, of which there are a few.
 
     A value is below the lower whisker exactly if it is below the fence, so
     whiskers and outliers come from one pass over the counts per value.
@@ -162,7 +167,7 @@ def box_stats(values: DataFrame, group: str) -> DataFrame:
     quartiles = quantiles(running, "v", [group], QUARTILES)
     reach = 1.5 * (F.col("q75") - F.col("q25"))
     low, high = F.col("v") >= F.col("q25") - reach, F.col("v") <= F.col("q75") + reach
-    return running.join(quartiles, group).groupBy(group).agg(
+    return running.join(F.broadcast(quartiles), group).groupBy(group).agg(
         F.sum("n").alias("n"),
         *[F.first(q).alias(name) for q, name in zip(QUARTILES, ("q1", "median", "q3"))],
         F.min(F.when(low, F.col("v"))).alias("lower_whisker"),
