@@ -7,6 +7,8 @@ AUC needs only a fixed number of (bin, positives, negatives) rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,14 @@ def classification_metrics(df: DataFrame, prob: str, label: str) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, prob: str, label: str, key: str) -> DataFrame:
-    """Exact AUC: share of (positive, negative) pairs ordered right, ties half."""
-    rows = df.filter(F.col(label).isNotNull()).select(key, F.col(prob).alias("_p"), F.col(label).alias("_y"))
-    ranked = rank_rows(rows, order_by=["_p", key])
-    per_score = ranked.groupBy("_p").agg(
+def roc_auc(df: DataFrame, prob: str, label: str, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC: share of (positive, negative) pairs ordered right, ties half; one row for each ``by``."""
+    rows = df.filter(F.col(label).isNotNull()).select(*by, key, F.col(prob).alias("_p"), F.col(label).alias("_y"))
+    ranked = rank_rows(rows, order_by=["_p", key], group_by=by)
+    per_score = ranked.groupBy(*by, "_p").agg(
         F.min("_rank").alias("r0"), F.count(F.lit(1)).alias("c"), F.sum("_y").alias("pos")
     )
-    totals = per_score.agg(
+    totals = per_score.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("r0") + F.lit(1.0) + (F.col("c") - 1) / F.lit(2.0))).alias("rsum"),
         F.sum("pos").cast("bigint").alias("positives"),
         (F.sum("c") - F.sum("pos")).cast("bigint").alias("negatives"),
@@ -51,6 +53,7 @@ def roc_auc(df: DataFrame, prob: str, label: str, key: str) -> DataFrame:
     p, n = F.col("positives"), F.col("negatives")
     auc = (F.col("rsum") - p * (p + 1) / F.lit(2.0)) / (p * n)
     return totals.select(
+        *by,
         F.when((p > 0) & (n > 0), auc).alias("roc_auc"),
         F.coalesce(p, F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(n, F.lit(0)).cast("bigint").alias("negatives"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import binning, sampling
@@ -90,13 +90,15 @@ FROM bins b LEFT JOIN edges USING (feature) GROUP BY b.feature, b.q
 """
 
 
-def numeric_matrix_from(matrix: DataFrame) -> DataFrame:
-    """Features as doubles, null and NaN set to 0.0, infinities kept."""
-    cols = []
-    for f in FEATURES:
-        x = F.col(f).cast("double")
-        cols.append(F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x).alias(f))
-    return matrix.select(KEY, *cols, F.col(LABEL).cast("int").alias(LABEL))
+def filled(feature: Column) -> Column:
+    """A feature as a double, null and NaN set to 0.0, infinities kept."""
+    x = feature.cast("double")
+    return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
+
+
+def numeric_matrix_from(matrix: DataFrame, *keep: str) -> DataFrame:
+    """The filled features of each customer with the label, and the columns to ``keep``."""
+    return matrix.select(*keep, KEY, *[filled(F.col(f)).alias(f) for f in FEATURES], F.col(LABEL).cast("int").alias(LABEL))
 
 
 @dataclass

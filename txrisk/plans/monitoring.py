@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from txrisk.functions.request_body import with_request_fields
 from txrisk.functions.rows import keep_where
 from txrisk.operators import drift, scoring
-from txrisk.plans.encoding import run_design
+from txrisk.operators.history import states_at_requests
+from txrisk.operators.state import feature_columns
+from txrisk.operators.woe import WoeEncoderModel
+from txrisk.plans.encoding import filled, run_design
 from txrisk.plans.serving import dedupe_score_requests
+from txrisk.plans.transactions import load_clean
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.sources.tables import read_model_versions
 
@@ -39,3 +43,35 @@ def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
     model = scoring.resolve_model(read_model_versions(spark, folder))
     run = run_design(spark, folder)
     return scoring.reasons(run.encoder.transform(run.numeric), model, KEY, dict(zip(WOE_FEATURES, FEATURES)))
+
+
+def request_feature_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The encoded features that callers send against those the customer's transactions gave at that time."""
+    model = scoring.resolve_model(read_model_versions(spark, folder))
+    encoder = run_design(spark, folder).encoder.with_mode("fitted")
+    return audit_requests(dedupe_score_requests(spark, folder), load_clean(spark, folder), encoder, model)
+
+
+def audit_requests(requests: DataFrame, clean: DataFrame, encoder: WoeEncoderModel, model: scoring.RegisteredModel) -> DataFrame:
+    """One row per valid request that names a customer known by then.
+
+    The expected features come from the customer's clean rows received up to
+    the request.  ``worst_feature`` is the one furthest from what was sent,
+    the first in model order on a tie.
+    """
+    checked = with_request_fields(requests)
+    valid = keep_where(checked, F.size("reasons") == 0).withColumn("sent_probability", scoring.probability(model))
+    sent = {name: f"sent_{name}" for name in WOE_FEATURES}
+    asked = ["request_id", "source", "customer_ref", "sent_probability", *sent.values()]
+    states = states_at_requests(clean, valid.withColumnsRenamed(sent), "customer_ref", asked)
+    expected = states.select(*asked, *[filled(column).alias(name) for name, column in feature_columns().items()])
+    gaps = [
+        F.struct((-F.abs(F.col(name) - F.col(sent[name]))).alias("closeness"), F.lit(place).alias("place"), F.lit(name).alias("feature"))
+        for place, name in enumerate(WOE_FEATURES)
+    ]
+    compared = encoder.transform(expected).withColumns({"expected_probability": scoring.probability(model), "worst": F.array_min(F.array(*gaps))})
+    high = lambda p: F.col(p) >= 0.5
+    return compared.select(
+        "request_id", "source", "customer_ref", "sent_probability", "expected_probability", F.col("worst.feature").alias("worst_feature"),
+        (-F.col("worst.closeness")).alias("largest_gap"), (high("sent_probability") != high("expected_probability")).alias("class_differs"),
+    )
