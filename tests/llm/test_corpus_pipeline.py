@@ -8,10 +8,13 @@ import sys
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from txrisk.llm.packing import training_sequences
 
 
-def test_stages(spark, tmp_path):
+def test_stages(spark, tmp_path, monkeypatch):
     rng = random.Random(8)
     say = lambda n: " ".join(rng.choice("the cat and dog with this that from here over under house garden".split()) for _ in range(n))
     test_item = say(30)
@@ -31,7 +34,15 @@ def test_stages(spark, tmp_path):
     assert ids == [everything - {102, 103}, everything - {101, 102, 103}, everything - {101, 102, 103, 104}, everything - {101, 102, 103, 104}]
     last = docs.where("doc_id = 105").first()
     assert "jo.doe" not in last.text and last.n_chars == len(last.text) and last.lang == "en"
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    sequence, = training_sequences(packed).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id != 105}  # its surrogate has another key in each run
+    for r in packed.where("doc_id != 105").collect():
+        assert sequence.ids[r.offset : r.offset + r.length] == [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+    # Started again, the run only reads what is finished.
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run").exceptAll(packed).isEmpty()
     assert {r.doc_id for r in packed.collect()} == ids[-1] and packed.select("sequence_id").distinct().count() == 1
 
 

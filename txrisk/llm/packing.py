@@ -91,7 +91,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return plan
 
 
-def _pieces(tokenizer: str, end_id: int, capacity: int):
+def _pieces(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, at = encoder(tokenizer).encode(batch.column("text"), end_id)
@@ -104,15 +104,18 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
             length = np.minimum(size[row] - start, capacity)
             begin = at[row] + start
             crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc, pa.int64())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32))))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: which sequence holds it, and where.
 
     Each text is encoded with the tokenizer file and closed by ``end_id``; a
@@ -120,12 +123,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     than ``capacity`` are cut, into full pieces and a rest.  Returns doc_id,
     piece, start, length, ids_crc32 (of little-endian 32-bit ids), sequence_id
     and offset; the pieces of a sequence lie side by side from 0.  Rows that
-    repeat an id are packed as documents of their own.
+    repeat an id are packed as documents of their own.  ``with_ids`` adds the
+    ids of each piece, from which :func:`training_sequences` builds the rows to
+    train on.
     """
+    ids = ["ids"] if with_ids else []
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = keep(
         docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-            _pieces(tokenizer, end_id, capacity), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
+            _pieces(tokenizer, end_id, capacity, with_ids), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long{', ids array<int>' if ids else ''}"
         ),
         "token-pieces",
     )
@@ -136,10 +142,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     return ranked.join(F.broadcast(plan), "length").where("rank >= rank_from and rank < rank_to").select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("first_sequence") + F.floor(turn / F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("place") + turn % F.col("per_sequence") * F.col("length")).alias("offset"),
+        (F.col("place") + turn % F.col("per_sequence") * F.col("length")).alias("offset"), *ids,
     )
 
 
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids`` of each sequence, from packed pieces with their ids."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # at most one id a place
+    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(pieces, lambda p: p["ids"])).alias("ids"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents in as few 4096-token sequences as best-fit packing finds."""
     return pack_documents(read_documents(spark, folder), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
