@@ -2,14 +2,15 @@
 
 Each stage takes the session, the documents so far and the folder of the
 tables, and returns a DataFrame.  ``run`` writes every stage's result as
-Parquet and starts the next stage from those files, so that a run that breaks
-off never repeats a finished stage's work within a job.
+Parquet and starts the next stage from those files, so that a lost executor
+never costs a finished stage, nor does a broken run that is started again.
 """
 
 from __future__ import annotations
 
 import os
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from txrisk.llm.near_duplicates import drop_near_duplicates
 from txrisk.llm.packing import pack_documents
 from txrisk.llm.surrogates import replace_personal_data
 from txrisk.llm.tables import free_name, keep, read_benchmark, read_documents
+from txrisk.sources.manifest import Manifest
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +59,8 @@ def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the tokens of the documents into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Packs the tokens of the documents into training sequences: the ids of each piece, and their place."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -70,9 +72,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Applies all stages to the documents in ``sf_dir``.
+
+    With a ``run_dir`` the results of the stages stay there, and a further run
+    with the same folder goes on after the last finished stage.  An empty table
+    gives an empty result.  Documents with a null or blank text go in the first
+    stage.  Columns beside those of the documents pass through all stages but
+    the last, whatever their names.
+    """
     docs = read_documents(spark, sf_dir)
+    finished = Manifest(spark, f"{run_dir}/finished", "stage string, path string") if run_dir else None
+    known = {e.stage: e.path for e in finished.entries()} if finished else {}
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+        if name in known:
+            docs = spark.read.parquet(known[name])
+            continue
+        result = stage(spark, docs, sf_dir)
+        if finished:
+            path = f"{run_dir}/{name.lower().replace(' ', '-')}-{uuid.uuid4().hex[:12]}"
+            result.write.option("compression", "zstd").parquet(path)
+            finished.add(name, path)
+            docs = spark.read.schema(result.schema).parquet(path)
+        else:
+            docs = keep(result, name.lower().replace(" ", "-"))
     return docs
