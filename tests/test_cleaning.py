@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -81,3 +82,20 @@ def test_clean_table_rewrite_is_idempotent(spark, small_dir, tmp_path):
         cleaning.write_clean_tables(raw, str(tmp_path / "clean"), str(tmp_path / "q"))
     back = cleaning.read_clean_table(spark, str(tmp_path / "clean"))
     assert_same_rows(back, cleaning.clean_rows(raw))
+
+
+def test_later_jobs_find_the_clean_table_of_the_same_export(spark, small_dir, tmp_path):
+    export = spark.read.parquet(f"{small_dir}/txn_log.parquet")
+    export.limit(500).write.parquet(f"{tmp_path}/txn_log.parquet")
+    parsed = tx.load_clean(spark, str(tmp_path))
+    assert not any("event_month=" in f for f in parsed.inputFiles())
+    written = tx.clean_transactions(spark, str(tmp_path))
+    found = tx.load_clean(spark, str(tmp_path))
+    assert found.inputFiles() and all("event_month=" in f for f in found.inputFiles())
+    assert found.schema == parsed.schema and found.exceptAll(parsed).isEmpty() and written.count() == parsed.count()
+    moment = dt.datetime(2023, 1, 1, 12)
+    early = tx.load_clean(spark, str(tmp_path), before=moment)
+    assert early.exceptAll(parsed.filter(F.col("TransactionStartTime") < F.lit(moment).cast("timestamp_ntz"))).isEmpty()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_month", early._jdf.queryExecution().toString())
+    export.limit(20).write.mode("append").parquet(f"{tmp_path}/txn_log.parquet")
+    assert not any("event_month=" in f for f in tx.load_clean(spark, str(tmp_path)).inputFiles())

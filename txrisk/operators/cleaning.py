@@ -9,6 +9,8 @@ projections of the scan, so Spark runs them without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,9 +139,11 @@ def write_clean_tables(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     quarantine_rows(raw).write.mode("overwrite").parquet(quarantine_path)
 
 
-def read_clean_table(spark, clean_path: str) -> DataFrame:
+def read_clean_table(spark, clean_path: str, before: dt.datetime | None = None) -> DataFrame:
+    """The cleaned table; ``before`` leaves out the months that start at that moment or later."""
     schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("event_month", T.StringType())])
-    return spark.read.schema(schema).parquet(clean_path).select(*TXN_COLUMNS)
+    table = spark.read.schema(schema).parquet(clean_path)
+    return (table.filter(F.col("event_month") <= before.strftime("%Y-%m")) if before else table).select(*TXN_COLUMNS)
 
 
 def dedupe_rows(clean: DataFrame) -> DataFrame:

@@ -2,99 +2,85 @@
 
 Customer state adds up (:mod:`txrisk.operators.state`), so a day is merged by
 writing the state of its arrivals and nothing else: the cost follows the day,
-not the table.  Readers add up the days.  After every month of merges the days
-are folded into one base, which keeps reading cheap.
+not the table.  Readers add up the merges.  After a month of merges they are
+folded into one base, which keeps reading cheap.
 
-A manifest beside the data lists what is merged.  A merge counts once its row is
-written; before that, it is simply done again and replaces its own files, so a
-day never counts twice.
+Every merge writes a folder of its own, and counts once the table's manifest
+names that folder.  A merge that breaks off leaves nothing that is read, and is
+simply done again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.features import summary_of
 from txrisk.operators.state import LATEST, SUMS, customer_state, merge_states
 from txrisk.schema import FEATURES, KEY
+from txrisk.sources.manifest import Manifest
 
 DAY = "arrival_day"
-FOLD_AFTER_DAYS = 30
+FOLD_AFTER_MERGES = 30
 _STATE = ", ".join([f"{KEY} string", *(f"{name} {kind}" for name, kind in SUMS.items()), *(f"{c} timestamp_ntz" for c in LATEST)])
 
 
 class FeatureTable:
     """A customer feature table in ``root``, merged by day of arrival, oldest first."""
 
-    _MANIFEST = "through date, folded date"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._through, self._folded = self._last_merge()
-
-    def _last_merge(self) -> tuple[dt.date | None, dt.date | None]:
-        try:
-            merges = self.spark.read.schema(self._MANIFEST).json(f"{self.root}/manifest")
-            return tuple(merges.agg(F.max("through"), F.max("folded")).first())
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None, None
-
-    def _record(self, through: dt.date, folded: dt.date | None) -> None:
-        self.spark.createDataFrame([(through, folded)], self._MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/manifest")
-        self._through, self._folded = through, folded
+        self._manifest = Manifest(spark, f"{self.root}/manifest", "through date, folder string, is_base boolean")
+        entries = sorted(self._manifest.entries(), key=lambda e: (e.through, e.is_base))
+        bases = [n for n, e in enumerate(entries) if e.is_base]
+        self._folders = [e.folder for e in entries[bases[-1] if bases else 0 :]]
+        self._through = entries[-1].through if entries else None
+
+    def _add(self, state: DataFrame, through: dt.date | None, is_base: bool) -> bool:
+        """Writes a state and lists it; without ``through`` the last day in it counts."""
+        folder = f"{'base' if is_base else 'merge'}-{uuid.uuid4().hex}"
+        state.write.parquet(f"{self.root}/{folder}")
+        through = through or self.spark.read.parquet(f"{self.root}/{folder}").agg(F.max(DAY)).first()[0]
+        if through is None:
+            return False
+        self._manifest.add(through, folder, is_base)
+        self._through, self._folders = through, [folder] if is_base else [*self._folders, folder]
+        return True
 
     def merged_through(self) -> dt.date | None:
         return self._through
 
     def merge_day(self, day: dt.date, rows: DataFrame) -> bool:
         """Merges one arrival day of clean rows; False (and no change) if already merged."""
-        return self.merge_days(rows, day, day)
+        if self._through and day <= self._through:
+            return False
+        return self._merge(rows.filter(F.to_date("received_at") == F.lit(day)), day)
 
-    def merge_days(self, rows: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> bool:
-        """Merges all days of arrival in ``rows`` that are not merged yet, each as a batch of its own.
+    def merge_days(self, rows: DataFrame) -> bool:
+        """Merges every day of arrival in ``rows`` that is later than those merged; False if there is none.
 
-        Returns False, and changes nothing, if there is no such day.
+        Each day stays a batch of its own in what is written, so any number of
+        days takes one pass.
         """
-        day = F.to_date("received_at")
-        first = max((d for d in (first, self._through and self._through + dt.timedelta(days=1)) if d), default=None)
-        for bound, inside in ((first, day >= F.lit(first)), (last, day <= F.lit(last))):
-            if bound:
-                rows = rows.filter(inside)
-        if last and first and last < first:
-            return False
-        daily = customer_state(rows.withColumn(DAY, day), (DAY,)).select(DAY, KEY, *SUMS, *LATEST)
-        # Days of any size get files of a fair size.
-        daily.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(f"{self.root}/days")
-        through = last or self._days().agg(F.max(DAY)).first()[0]
-        if through is None or through == self._through:
-            return False
-        self._record(through, self._folded)
-        if self._days().select(DAY).distinct().count() > FOLD_AFTER_DAYS:
-            self.fold()
-        return True
+        return self._merge(rows.filter(F.to_date("received_at") > F.lit(self._through)) if self._through else rows)
 
-    def _days(self) -> DataFrame:
-        """The states of the days after the last fold."""
-        days = self.spark.read.schema(f"{_STATE}, {DAY} date").parquet(f"{self.root}/days")
-        return days.filter(F.col(DAY) > F.lit(self._folded)) if self._folded else days
+    def _merge(self, rows: DataFrame, day: dt.date | None = None) -> bool:
+        daily = customer_state(rows.withColumn(DAY, F.to_date("received_at")), (DAY,))
+        merged = self._add(daily.select(DAY, KEY, *SUMS, *LATEST), day, False)
+        if len(self._folders) > FOLD_AFTER_MERGES:
+            self.fold()
+        return merged
 
     def state(self) -> DataFrame:
         """One state per customer over all merged days."""
-        days = self._days().filter(F.col(DAY) <= F.lit(self._through)).drop(DAY)
-        if self._folded:
-            days = days.unionByName(self.spark.read.schema(_STATE).parquet(f"{self.root}/base-{self._folded}"))
-        return merge_states(days)
+        return merge_states(self.spark.read.schema(_STATE).parquet(*(f"{self.root}/{folder}" for folder in self._folders)))
 
     def fold(self) -> None:
-        """Adds up all merged days into a new base."""
-        self.state().write.mode("overwrite").parquet(f"{self.root}/base-{self._through}")
-        self._record(self._through, self._through)
+        """Adds up all merges into a new base."""
+        self._add(self.state(), self._through, True)
 
     def features(self) -> DataFrame:
         return summary_of(self.state()).select(KEY, *FEATURES, "last_received_at")

@@ -126,7 +126,7 @@ def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def customer_features_as_of(
     spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    return feat.customer_features_as_of(load_clean(spark, folder), as_of)
+    return feat.customer_features_as_of(load_clean(spark, folder, before=as_of), as_of)
 
 
 @dataclass
@@ -288,10 +288,7 @@ def kmeans_round_trace(spark: SparkSession, folder: str, k: int = 3, max_iter: i
 def proxy_label(spark: SparkSession, folder: str, fit_before: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fits the label on one period and applies the fitted state to all rows."""
     clean = load_clean(spark, folder)
-    moment = F.lit(fit_before).cast("timestamp_ntz")
-    fit_rfm = cut_lineage(
-        feat.rfm_metrics(feat.customer_summary(clean.filter(F.col("TransactionStartTime") < moment)))
-    )
+    fit_rfm = cut_lineage(feat.rfm_metrics(feat.customer_summary(load_clean(spark, folder, before=fit_before))))
     state, _ = seg.ProxyLabeler().fit(fit_rfm)
     save_state(spark, f"{run_folder(spark, 'proxy_label')}/state", state)
     return seg.ProxyLabeler.transform(feat.rfm_metrics(feat.customer_summary(clean)), state)

@@ -8,6 +8,8 @@ each job with its statement.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from txrisk.operators import cleaning
 from txrisk.operators.upsert import FeatureTable
 from txrisk.sources.csv_export import read_csv_export, write_csv_export
-from txrisk.session import run_folder
-from txrisk.sources.tables import read_txn_log
+from txrisk.session import run_folder, shared_folder
+from txrisk.sources.manifest import Manifest
+from txrisk.sources.tables import input_version, read_txn_log, table_path
 
 # The clean rows as DuckDB SQL: the same parsing grammar as the Spark job.
 CLEAN_ROWS_SQL = r"""
@@ -99,15 +102,33 @@ FROM clean
 """
 
 
-def load_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean rows, derived lazily from the raw export."""
-    return cleaning.clean_rows(read_txn_log(spark, folder))
+def _clean_tables(spark: SparkSession) -> Manifest:
+    return Manifest(spark, f"{shared_folder(spark, 'clean-tables')}/manifest", "export string, path string")
+
+
+def load_clean(spark: SparkSession, folder: str, before: dt.datetime | None = None) -> DataFrame:
+    """The clean rows, of events ``before`` a moment if one is given.
+
+    They come from the table that :func:`clean_transactions` wrote for the same
+    export files, where a month that isn't needed isn't read either.  Without
+    such a table the raw export is parsed.
+    """
+    export = input_version(spark, table_path(folder, "txn_log"))
+    written = [e.path for e in _clean_tables(spark).entries() if e.export == export]
+    clean = cleaning.read_clean_table(spark, written[-1], before) if written else cleaning.clean_rows(read_txn_log(spark, folder))
+    return clean.filter(F.col("TransactionStartTime") < F.lit(before).cast("timestamp_ntz")) if before else clean
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleans the export, writes the clean table and the quarantine, reads back."""
-    out = run_folder(spark, "clean_transactions")
+    """Cleans the export, writes the clean table and the quarantine, reads back.
+
+    Later jobs on the same export files find the clean table and don't parse
+    the export again.
+    """
+    out = shared_folder(spark, f"clean-tables/{uuid.uuid4().hex}")
+    export = input_version(spark, table_path(folder, "txn_log"))
     cleaning.write_clean_tables(read_txn_log(spark, folder), f"{out}/clean", f"{out}/quarantine")
+    _clean_tables(spark).add(export, f"{out}/clean")
     return cleaning.read_clean_table(spark, f"{out}/clean")
 
 

@@ -33,7 +33,7 @@ def a_month_later(moment: dt.datetime) -> dt.datetime:
 
 def monthly_backtest(spark: SparkSession, folder: str, cutoffs: Sequence[dt.datetime] = CUTOFFS) -> DataFrame:
     """Trains the scorecard at each month's start and tests it on the customers as they stand a month later."""
-    return backtest(load_clean(spark, folder), cutoffs)
+    return backtest(load_clean(spark, folder, before=a_month_later(max(cutoffs))), cutoffs)
 
 
 def backtest(clean: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:

@@ -36,6 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder that all applications with the same checkpoint setting share."""
+    root = spark.conf.get(_CONF_KEY, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/txrisk/{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, below the checkpoint root."""
     root = checkpoint_root(spark)
