@@ -18,6 +18,7 @@ from txrisk.schema import KEY
 from txrisk.session import cut_lineage
 
 MOMENT = "moment"
+DAY = "day"
 
 
 def states_at(clean: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
@@ -33,6 +34,17 @@ def states_at(clean: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
     return merge_states(steps.withColumn(MOMENT, F.explode(F.sequence("known_from", F.lit(len(at) - 1)))), (MOMENT,))
 
 
+def states_by_day(clean: DataFrame) -> DataFrame:
+    """The state of each customer after each ``day`` on which rows of theirs arrived.
+
+    Days are added up before they are put in order, so a customer has one row
+    per day there, however many transactions.
+    """
+    days = customer_state(clean.drop("FraudResult").withColumn(DAY, F.to_date("received_at")), (DAY,))
+    so_far = Window.partitionBy(KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(KEY, DAY, *added(over=so_far))
+
+
 def states_at_requests(clean: DataFrame, requests: DataFrame, customer: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each request with its customer's state over the rows received by then.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.ranking import rank_rows
@@ -60,6 +60,33 @@ def roc_auc(df: DataFrame, prob: str, label: str, key: str, by: Sequence[str] =
     )
 
 
+def calibration(df: DataFrame, prob: str, label: str, key: str, groups: int = 10) -> DataFrame:
+    """Predicted and observed share of class 1 by tenth of the labelled rows, highest probabilities first.
+
+    Equal probabilities share a tenth, so a tenth can be larger than others or
+    absent.  ``captured_high`` and ``captured_low`` add up from the first tenth
+    on: the shares of all rows of class 1 and of class 0 found so far, null if
+    there are none.
+    """
+    rows = df.filter(F.col(label).isNotNull()).select(key, F.col(prob).alias("_p"), F.col(label).alias("_y"))
+    ranked = rank_rows(rows, order_by=["_p", key])
+    scores = ranked.groupBy("_p").agg((F.max("_rank") + 1).alias("upto"), F.count(F.lit(1)).alias("c"), F.sum("_y").cast("bigint").alias("pos"))
+    total = ranked.agg(F.count(F.lit(1)).alias("n"))  # one row
+    higher = F.col("n") - F.col("upto")
+    tenth = (F.lit(1) + F.floor(F.lit(groups) * higher / F.col("n"))).cast("int")
+    found = scores.crossJoin(F.broadcast(total)).groupBy(tenth.alias("tenth")).agg(
+        F.sum("c").alias("customers"), (F.sum(F.col("_p") * F.col("c")) / F.sum("c")).alias("mean_probability"), F.sum("pos").alias("high_risk")
+    )
+    # At most one row per tenth from here on.
+    every, so_far = Window.partitionBy(), Window.orderBy("tenth")
+    low = F.col("customers") - F.col("high_risk")
+    return found.select(
+        "tenth", "customers", "mean_probability", "high_risk", (F.col("high_risk") / F.col("customers")).alias("high_risk_share"),
+        F.try_divide(F.sum("high_risk").over(so_far), F.sum("high_risk").over(every)).alias("captured_high"),
+        F.try_divide(F.sum(low).over(so_far), F.sum(low).over(every)).alias("captured_low"),
+    )
+
+
 def binned_roc_auc(df: DataFrame, prob: str, label: str, bins: int = 1000) -> DataFrame:
     """AUC from probability bins of width 1/bins; pairs in one bin count one half.
 

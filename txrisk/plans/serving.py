@@ -8,16 +8,19 @@ model's coefficients inlined.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.request_body import with_request_fields
 from txrisk.functions.rows import keep_where
 from txrisk.operators import metrics, registry, scoring
+from txrisk.operators.history import DAY, states_by_day
 from txrisk.operators.scoring import LinearRiskScorer, load_saved_pipeline, resolve_model
+from txrisk.operators.state import feature_columns
+from txrisk.operators.woe import WoeEncoderModel
 from txrisk.plans.customers import customer_aggregates as customer_aggregates_job
-from txrisk.plans.encoding import run_design
-from txrisk.plans.transactions import CLEAN_ROWS_SQL
+from txrisk.plans.encoding import filled, run_design
+from txrisk.plans.transactions import CLEAN_ROWS_SQL, load_clean
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
 from txrisk.session import run_folder
 from txrisk.sources.tables import read_model_versions, read_score_requests, read_tracking_runs
@@ -200,6 +203,11 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.binned_roc_auc(_probabilities(spark, folder), "p", LABEL)
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Do the Production model's probabilities mean what they say, tenth by tenth of the customers?"""
+    return metrics.calibration(_probabilities(spark, folder), "p", LABEL, KEY)
+
+
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and high-risk customers per 0.05-wide probability band."""
     probs = _probabilities(spark, folder)
@@ -250,14 +258,44 @@ def high_risk_customer_report(spark: SparkSession, folder: str) -> DataFrame:
     return customers.join(scored.select(KEY, "risk_probability", "risk_class"), KEY, "inner")
 
 
-def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Saves encoder (fitted mode) and Production model as one pipeline, loads it, scores."""
+def save_scoring_pipeline(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Saves encoder (fitted mode) and Production model as one pipeline: its path, and the customers' features."""
     model = resolve_model(read_model_versions(spark, folder))
     design = run_design(spark, folder)
     pipeline = PipelineModel(stages=[design.encoder.with_mode("fitted"), LinearRiskScorer.of(model)])
     path = f"{run_folder(spark, 'pipeline')}/v{model.version}"
     pipeline.write().overwrite().save(path)
-    return score_with_saved_pipeline(spark, path, design.numeric)
+    return path, design.numeric
+
+
+def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the scoring pipeline, loads it and scores every customer."""
+    path, features = save_scoring_pipeline(spark, folder)
+    return score_with_saved_pipeline(spark, path, features)
+
+
+def customer_risk_history(spark: SparkSession, folder: str, pipeline: str | None = None) -> DataFrame:
+    """From which day to which day each customer was in which risk class, under one saved scoring pipeline."""
+    path = pipeline or save_scoring_pipeline(spark, folder)[0]
+    encoder, scorer = load_saved_pipeline(spark, path).stages
+    return risk_periods(load_clean(spark, folder), encoder, scorer.registered())
+
+
+def risk_periods(clean: DataFrame, encoder: WoeEncoderModel, model: scoring.RegisteredModel) -> DataFrame:
+    """Unbroken runs of days with the same risk class, from each customer's first arrival on.
+
+    A day's features come from all rows received by its end, and hold until the
+    customer's next arrival.  ``valid_to`` is null for the latest run, and
+    ``risk_probability`` is that of the first day.
+    """
+    daily = states_by_day(clean).select(KEY, DAY, *[filled(column).alias(name) for name, column in feature_columns().items()])
+    scored = encoder.transform(daily).select(KEY, DAY, *scoring.score_columns(scoring.probability(model), model.label))
+    order = Window.partitionBy(KEY).orderBy(DAY)  # at most one row per customer and day
+    before = F.lag("risk_class").over(order)
+    starts = scored.withColumn("before", before).filter(~F.col("risk_class").eqNullSafe(F.col("before")))
+    return starts.select(
+        KEY, F.col(DAY).alias("valid_from"), F.date_sub(F.lead(DAY).over(order), 1).alias("valid_to"), "risk_class", "risk_probability"
+    )
 
 
 def score_with_saved_pipeline(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
