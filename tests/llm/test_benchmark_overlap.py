@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 
-from txrisk.llm.benchmark_overlap import contaminated_documents, contamination_report, remove_contaminated
+from txrisk.llm.benchmark_overlap import BLOCK, contaminated_documents, contamination_report, remove_contaminated
 
 
 def _words(text):
@@ -56,3 +56,11 @@ def test_columns_of_any_name_come_back_unchanged(spark):
     docs = spark.createDataFrame([(1, "clean words only", "a", "b"), (2, "x the test item y", "c", "d")], "doc_id long, text string, text_hash string, hit_doc string")
     items = spark.createDataFrame([(1, "the test item")], "item_id long, text string")
     assert [tuple(r) for r in remove_contaminated(docs, items).collect()] == [(1, "clean words only", "a", "b")]
+
+
+def test_windows_across_the_blocks_of_a_long_text(spark):
+    words = [f"w{n}" for n in range(3 * BLOCK + 5)]
+    items = [(n, " ".join(words[at : at + size])) for n, (at, size) in enumerate([(0, 10), (BLOCK - 3, 12), (2 * BLOCK, 10), (3 * BLOCK - 5, 10), (BLOCK - 1, 2)])]
+    docs = [(1, " ".join(words)), (2, " ".join(words[: BLOCK + 9])), (3, " ".join(words[5 : BLOCK + 1]))]
+    got = contamination_report(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == brute_force(docs, items)

@@ -16,6 +16,8 @@ from txrisk.llm.tables import free_name, keep, read_benchmark, read_documents
 WINDOW = 10
 #: Test windows that are sent to every task; a larger set is joined by shuffling.
 BROADCAST_WINDOWS = 2_000_000
+#: Windows of one text that are handled together.
+BLOCK = 512
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,11 +32,22 @@ def normalised_words(text: Column) -> Column:
     return F.slice(parts, begin, F.greatest(size, F.lit(0)))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Hash of each run of ``width`` words, by its start; empty if there are fewer words."""
-    last = F.size(words) - width + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width)))
+def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, text_hash, at, hash, found`` of each run of ``width`` words; none if there are fewer words.
+
+    Texts are cut into blocks that overlap by a window less one word, so a long
+    text costs as much as short ones of the same total length.
+    """
+    last = F.size("words") - width
+    begins = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(BLOCK)))
+    blocks = docs.select(
+        "doc_id", "text_hash", F.explode(F.transform(begins, lambda at: F.struct(at.alias("begin"), F.slice("words", at + 1, BLOCK + width - 1).alias("words")))).alias("block")
+    ).select("doc_id", "text_hash", "block.*")
+    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
+    hashed = blocks.withColumn("hashes", F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, width))))
+    return hashed.select("doc_id", "text_hash", "begin", "words", F.posexplode("hashes").alias("place", "hash")).select(
+        "doc_id", "text_hash", (F.col("begin") + F.col("place")).alias("at"), "hash", F.slice("words", F.col("place") + 1, F.lit(width)).alias("found")
+    )
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -61,8 +74,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     found = None
     for row in tests.select("width").distinct().orderBy("width").collect():  # one for each length up to the window's
         own = tests.where(F.col("width") == row.width).drop("width")
-        places = words.select("doc_id", "text_hash", "words", F.posexplode(_windows(F.col("words"), row.width)).alias("at", "hash"))
-        hits = places.join(F.broadcast(own) if small else own, "hash").where(F.slice("words", F.col("at") + 1, F.lit(row.width)) == F.col("test_words"))
+        hits = _windows(words, row.width).join(F.broadcast(own) if small else own, "hash").where(F.col("found") == F.col("test_words"))
         hits = hits.select("doc_id", "text_hash", "at", (F.col("at") + row.width).alias("end"), "item_id")
         found = hits if found is None else found.union(hits)
     if found is None:

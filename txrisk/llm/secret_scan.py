@@ -10,7 +10,7 @@ costs what has changed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.tables import keep, read_documents
@@ -19,44 +19,46 @@ RULES_VERSION = "2024-1"
 #: Kind, pattern, the group whose length decides, and the least length.
 RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Cheap tests that any text with a finding of the kind passes.
-_WORTH_A_LOOK = {"hex": r"[0-9a-f]{24}", "access": r"AKIA[A-Z0-9]{16}"}
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 LEDGER_SCHEMA = f"blob binary, rules_version string, spans {SPANS}"
 
 
-def _spans(text: Column, rank: int) -> Column:
-    """Spans of one rule, leftmost first, in code points."""
-    kind, pattern, group, least = RULES[rank]
-    # The text between matches and the matches themselves, side by side, give the positions.
+def _matches(text: Column, rank: int) -> Column:
+    """Each match of one rule, leftmost first: the code points before it since the last match, its own, and whether it counts."""
+    _, pattern, group, least = RULES[rank]
+    # The text between matches and the matches themselves, side by side.
     parts = F.arrays_zip(
         F.split(text, pattern).alias("before"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    none = F.array().cast(SPANS)
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(text.rlike(_WORTH_A_LOOK.get(kind, pattern)), found).otherwise(none)
+    lengths = F.transform(
+        F.filter(parts, lambda p: p["found"].isNotNull()),
+        lambda p: F.struct(F.lit(rank).alias("rank"), F.length(p["before"]).alias("gap"), F.length(p["found"]).alias("size"), (F.length(p["value"]) >= least).alias("counts")),
+    )
+    return F.when(text.rlike(pattern), lengths).otherwise(F.array().cast("array<struct<rank:int,gap:int,size:int,counts:boolean>>"))
 
 
 def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules_version: str = RULES_VERSION) -> DataFrame:
-    """Ledger rows for the blobs of ``versions`` (``blob``, ``text``) not yet scanned with these rules."""
+    """Ledger rows for the blobs of ``versions`` (``blob``, ``text``) not yet scanned with these rules.
+
+    The time grows with the length of a text and the number of its matches.
+    """
     if ledger is not None:
         seen = ledger.where(F.col("rules_version") == rules_version).select("blob")
         versions = versions.join(seen, "blob", "left_anti")
-    text = F.col("text")
-    spans = F.array_sort(F.concat(*(_spans(text, rank) for rank in range(len(RULES)))))
-    return versions.select("blob", "text").dropDuplicates(["blob"]).select("blob", F.lit(rules_version).alias("rules_version"), spans.alias("spans"))
+    matches = F.concat(*(_matches(F.col("text"), rank) for rank in range(len(RULES))))
+    found = versions.select("blob", "text").dropDuplicates(["blob"]).select("blob", F.posexplode_outer(matches).alias("place", "match")).select("blob", "place", "match.*")
+    # Matches of one blob and rule in order: the lengths so far give the positions.
+    so_far = Window.partitionBy("blob", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")
+    kind = F.get(F.array(*(F.lit(kind) for kind, *_ in RULES)), F.col("rank"))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end", kind.alias("kind"))
+    spans = F.array_sort(F.collect_list(F.when(F.col("counts"), span)))
+    return found.withColumn("end", end).groupBy("blob").agg(spans.alias("spans")).select("blob", F.lit(rules_version).alias("rules_version"), F.col("spans").cast(SPANS).alias("spans"))
 
 
 def address(versions: DataFrame) -> DataFrame:
