@@ -43,11 +43,10 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     blocks = docs.select(
         "doc_id", "text_hash", F.explode(F.transform(begins, lambda at: F.struct(at.alias("begin"), F.slice("words", at + 1, BLOCK + width - 1).alias("words")))).alias("block")
     ).select("doc_id", "text_hash", "block.*")
-    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
-    hashed = blocks.withColumn("hashes", F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, width))))
-    return hashed.select("doc_id", "text_hash", "begin", "words", F.posexplode("hashes").alias("place", "hash")).select(
-        "doc_id", "text_hash", (F.col("begin") + F.col("place")).alias("at"), "hash", F.slice("words", F.col("place") + 1, F.lit(width)).alias("found")
-    )
+    places = blocks.select("doc_id", "text_hash", "begin", "words", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("place"))
+    # Word by word, the hash of a window is compiled with the join; it equals that of the words as an array.
+    hashed = F.xxhash64(*(F.get("words", F.col("place") + n) for n in range(width)))
+    return places.select("doc_id", "text_hash", (F.col("begin") + F.col("place")).alias("at"), hashed.alias("hash"), F.slice("words", F.col("place") + 1, F.lit(width)).alias("found"))
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
