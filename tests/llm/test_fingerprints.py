@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from txrisk.llm.fingerprints import changed_paragraphs, document_fingerprints, fingerprint, fingerprint_report, likeness
+from txrisk.llm.fingerprints import changed_paragraphs, document_fingerprints, fingerprint, fingerprint_report, likeness, with_next_document
 
 
 def edits(rows):
@@ -64,3 +64,11 @@ def test_roots_differ_where_short_leaves_agree(spark):
     for r in rows:
         (root, leaves), (other_root, other_leaves) = r.a.split("|"), r.b.split("|")
         assert root != other_root and leaves.strip(",;") == other_leaves.strip(",;")
+
+
+def test_next_documents_of_sparse_ids(spark):
+    ids = [7**n for n in range(20)] + [-5, 0, 2**62]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    down = sorted(ids, reverse=True)
+    assert {r.doc_id: r.next_text for r in with_next_document(docs).collect()} == {i: f"text {j}" for i, j in zip(down, down[1:] + down[:1])}
+    assert with_next_document(docs.limit(0)).count() == 0

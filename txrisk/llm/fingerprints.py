@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.ranking import rank_rows
 from txrisk.llm.tables import keep, read_documents
 
 IDS_PER_GROUP = 1024
@@ -91,9 +92,10 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rows = rows.withColumn("order", order).withColumn("group", F.floor(F.col("order") / IDS_PER_GROUP))
     heads = rows.groupBy("group").agg(F.max("order").alias("head"))
-    by_group = Window.orderBy("group")  # one row per group
-    follower = F.coalesce(F.lag("head").over(by_group), F.max("head").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    heads = keep(heads.select(F.col("group").alias("lender_to"), follower.alias("order")), "group-heads")
+    placed = rank_rows(heads, ["group"], rank_col="place")
+    after = (F.col("place") + 1) % max(placed.count(), 1)  # the lowest group is followed by the highest
+    lenders = placed.select(after.alias("place"), F.col("head").alias("order"))
+    heads = keep(placed.select("place", F.col("group").alias("lender_to")).join(lenders, "place").drop("place"), "group-heads")
     borrowed = rows.join(heads, "order").groupBy("lender_to").agg(F.min("text").alias("text"))
     both = rows.withColumn("own", F.lit(True)).unionByName(borrowed.select(F.col("lender_to").alias("group"), "text", F.lit(False).alias("own")), allowMissingColumns=True)
     near = both.repartition("group").withColumn("mark", fingerprint(F.col("text")))
