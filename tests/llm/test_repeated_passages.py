@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from txrisk.llm import repeated_passages
 from txrisk.llm.repeated_passages import remove_repeated_passages, repeated_passage_report
 
 SCHEMA = "doc_id long, text string, text_key string"
@@ -26,7 +29,10 @@ def brute_force(rows, window=35):
     return sorted(out, key=str)
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 2000, 0])
+def test_matches_brute_force(spark, monkeypatch, bucket_bytes):
+    """Also where some or all buckets are too large to be gathered."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
     rng = random.Random(3)
     say = lambda n: " ".join(rng.choice(["a", "b", "ç", "Word", "x-1", "and"]) + str(rng.randrange(60)) for _ in range(n))
     passage, line = say(70), say(12)

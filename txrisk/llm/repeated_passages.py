@@ -6,11 +6,13 @@ among their runs of eight words, travel together as one packed string to the
 minimiser's bucket.  Equal windows have equal minimisers, so each bucket can
 sort its windows and count them for itself.
 
-Three things keep this small.  Only windows whose minimiser occurs twice in
+Four things keep this small.  Only windows whose minimiser occurs twice in
 the corpus travel at all.  Identical packed strings, as from many copies of a
-page, are added up before and after the shuffle.  And a minimiser that takes
-over a thousandth of all occurrences, such as a common line between different
-neighbours, yields to the next smallest one of each window.
+page, are added up before and after the shuffle.  A minimiser that takes over a
+thousandth of all occurrences, such as a common line between different
+neighbours, yields to the next smallest one of each window.  And a bucket that
+still holds over a megabyte of different strings is never gathered: its windows
+are counted one by one, each dealt out by its own digest.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ WINDOW = 35
 SEED_WORDS = 8
 HOT_SHARE = 1000
 CHUNK_BYTES = 8_000_000
+BUCKET_BYTES = 1_000_000
 _LAST = np.uint64(1 << 63)
 
 
@@ -176,6 +179,45 @@ def _count_windows(window: int):
     return run
 
 
+def _single_windows(window: int):
+    """Digest and first word of every window in each packed string."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "packed", 500_000):
+            digests, begins, counts = [], [], []
+            for text in batch.column("packed"):
+                line = text.as_py()
+                words = split_words(*flat_text(pa.array([line], pa.binary())))
+                starts, ends = words.starts[: len(words.starts) - window + 1].tolist(), words.ends[window - 1 :].tolist()
+                digests += [hashlib.blake2b(line[a:b], digest_size=16).digest() for a, b in zip(starts, ends)]
+                begins.append(np.arange(len(ends)))
+                counts.append(len(ends))
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("packed_id").take(rows), batch.column("uses").take(rows), pa.array(digests, pa.binary()), pa.array(np.concatenate([*begins, np.zeros(0, np.int64)]).astype(np.int64))],
+                ["packed_id", "uses", "window_id", "begin"],
+            )
+
+    return run
+
+
+def _repeats(strings: DataFrame, window: int) -> DataFrame:
+    """The stretches of repeated windows in each packed string that has any."""
+    sizes = strings.select("seed", "packed_id", F.length("packed").alias("size")).distinct().groupBy("seed").agg(F.sum("size").alias("size"))
+    large = keep(sizes.where(F.col("size") > BUCKET_BYTES).select("seed"), "large-buckets")
+    whole, split = (
+        strings.join(large, "seed", how).groupBy("seed", "packed_id", "packed").agg(F.count("*").alias("uses")) for how in ("left_anti", "left_semi")
+    )
+    gathered = whole.repartition("seed").sortWithinPartitions("seed").mapInArrow(_count_windows(window), "packed_id binary, froms array<long>, tos array<long>")
+    windows = keep(
+        split.select("packed_id", "packed", "uses").mapInArrow(_single_windows(window), "packed_id binary, uses long, window_id binary, begin long"), "single-windows"
+    )
+    repeated = windows.groupBy("window_id").agg(F.sum("uses").alias("total")).where("total > 1").select("window_id")
+    froms = F.collect_list("begin")  # at most the words of one text
+    single = windows.join(repeated, "window_id").groupBy("packed_id").agg(froms.alias("froms"))
+    return gathered.union(single.select("packed_id", "froms", F.transform("froms", lambda a: a + window).alias("tos")))
+
+
 def _remaining_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, kept = [], []
@@ -205,17 +247,15 @@ def _find(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     seeds = summaries.select("text_key", F.explode(F.arrays_zip("seeds", "times")).alias("s")).select("text_key", F.col("s.seeds").alias("seed"), F.col("s.times").alias("times"))
     uses = keep(seeds.groupBy("seed").agg(F.sum("times").alias("uses")).where("uses > 1"), "repeated-seeds")
     total = uses.agg(F.sum("uses")).first()[0] or 0
-    hot = [r.seed for r in uses.where(F.col("uses") > max(2, total / HOT_SHARE)).select("seed").collect()]
+    hot = [r.seed for r in uses.where(F.col("uses") > max(2, total / HOT_SHARE)).select("seed").collect()]  # fewer than HOT_SHARE
     wanted = seeds.join(uses, "seed").select("text_key", "seed").distinct().groupBy("text_key").agg(F.collect_list("seed").alias("seeds"))
 
     suspects = keep(rows.join(wanted, "text_key").select("text_key", "text", "seeds"), "suspect-texts")
     strings = keep(
         suspects.mapInArrow(_packed_strings(window, hot), "seed long, packed_id binary, packed binary, text_key binary, begin int"), "packed-windows"
     )
-    distinct = strings.groupBy("seed", "packed_id", "packed").agg(F.count("*").alias("uses"))
-    repeats = distinct.repartition("seed").sortWithinPartitions("seed").mapInArrow(_count_windows(window), "packed_id binary, froms array<long>, tos array<long>")
     stretches = (
-        strings.select("packed_id", "text_key", "begin").distinct().join(repeats, "packed_id")
+        strings.select("packed_id", "text_key", "begin").distinct().join(_repeats(strings, window), "packed_id")
         .groupBy("text_key").agg(F.collect_list(F.struct("begin", "froms", "tos")).alias("stretches"))
     )
     texts = suspects.select("text_key", "text").dropDuplicates(["text_key"])
