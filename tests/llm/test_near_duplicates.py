@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from txrisk.llm import near_duplicates as module
 from txrisk.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, value string"
@@ -43,7 +46,10 @@ def _edited(words, rng, edits):
     return " ".join(words)
 
 
-def test_matches_brute_force_on_copies_of_all_grades(spark):
+@pytest.mark.parametrize("block_shingles", [module.BLOCK_SHINGLES, 700])
+def test_matches_brute_force_on_copies_of_all_grades(spark, monkeypatch, block_shingles):
+    """Also where a group's members fill many blocks."""
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", block_shingles)
     rng = random.Random(5)
     vocabulary = [f"w{n}" for n in range(3000)]
     rows = [(1, None), (2, ""), (3, "One two"), (4, "one TWO"), (5, "one two three"), (6, " \n "), (7, "Über x y z a b"), (8, "über x y z a b")]

@@ -71,7 +71,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets)], ["node", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)], ["node", "n_shingles", "shingles"])
 
 
 def _required_overlap(n: int, k: int, threshold: float) -> int:
@@ -141,20 +141,36 @@ def _compare_blocks(percent: int, k: int):
     return run
 
 
-def _blocks(members: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+def _large_hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Hubs whose members fill several blocks, and how many: one row for more than BLOCK_SHINGLES shingles."""
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")
+    return keep(members.join(sets.select("node", "n_shingles"), "node").groupBy("hub").agg(blocks).where("blocks > 1"), "large-hubs")
+
+
+def _blocks(members: DataFrame, sets: DataFrame, large: DataFrame, name: str) -> DataFrame:
     """Members around each hub with their sets, in blocks of a bounded number of shingles."""
-    sized = members.join(sets, "node")
-    totals = members.join(sets.select("node", F.size("shingles").alias("n")), "node").groupBy("hub").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")
-    )
+    number = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
     return (
-        sized.join(totals, "hub")
-        .groupBy("hub", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        members.join(large, "hub", "left").join(sets, "node")
+        .groupBy("hub", number.alias("block"))
         .agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name))
-        .select("hub", name)
     )
 
 
+def _block_pairs(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each block of queries beside each block of members around the same hub.
+
+    The queries travel to the members, so that a large hub's comparisons are
+    dealt out over as many groups as its members have blocks.
+    """
+    large = _large_hubs(members, sets)
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
+    asked = _blocks(queries, sets, _large_hubs(queries, sets), "queries").drop("block")
+    return asked.join(large, "hub", "left").select("hub", "queries", number.alias("block")).join(
+        _blocks(members, sets, large, "members"), ["hub", "block"]
+    ).select("queries", "members")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, k: int = SKETCH) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -179,7 +195,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, k: int = SKETCH) -> Data
         screened.join(classes, "digest").select("node").distinct(), "screened-nodes"
     )
     texts = rows.join(nodes, rows.doc_id == nodes.node, "left_semi")
-    sets = keep(texts.mapInArrow(_full_sets, "node long, shingles array<long>"), "shingle-sets")
+    sets = keep(texts.mapInArrow(_full_sets, "node long, n_shingles long, shingles array<long>"), "shingle-sets")
 
     # Inverted lists over each sketch's rarest hashes: enough for any pair that overlaps as required.
     needed = F.least(F.ceil(F.lit(threshold) * F.size("shingles")), F.lit(_required_overlap(10**9, k, threshold)))
@@ -199,15 +215,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, k: int = SKETCH) -> Data
 
     compare = _compare_blocks(percent, k)
     alone = spokes.withColumn("component", F.col("node"))
-    centre = _blocks(alone.where("hub = node"), sets, "queries")
-    links = keep(centre.join(_blocks(alone.where("hub != node"), sets, "members"), "hub").select("queries", "members").mapInArrow(compare, "a long, b long"), "hub-links")
+    links = keep(_block_pairs(alone.where("hub = node"), alone.where("hub != node"), sets).mapInArrow(compare, "a long, b long"), "hub-links")
     found = connected_components(links)
 
     labelled = keep(spokes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-members")
     around = labelled.where("hub = node").select("hub", F.col("component").alias("main"))
     open_ = labelled.join(around, "hub").where("component != main").drop("main")
     unsettled = labelled.join(open_.select("hub").distinct(), "hub", "left_semi").where("hub != node")
-    more = _blocks(open_, sets, "queries").join(_blocks(unsettled, sets, "members"), "hub").select("queries", "members").mapInArrow(compare, "a long, b long")
+    more = _block_pairs(open_, unsettled, sets).mapInArrow(compare, "a long, b long")
     final = connected_components(links.union(more))
 
     named = classes.join(final, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
