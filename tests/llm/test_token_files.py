@@ -45,6 +45,13 @@ def test_blocks_decode_independently():
             assert got.tolist() == ids[k : min(k + 50, at[n + 1])].tolist()
 
 
+def test_vocabularies_of_any_size():
+    ids = np.random.default_rng(1).permutation(np.arange(70_000, dtype=np.uint32))
+    book = Codebook(np.arange(70_000), code_lengths(np.where(np.arange(70_000) < 9, 10**7, 1)))
+    data, bounds, _ = book.encode(ids, np.array([0, 30_001, 70_000]))
+    assert np.array_equal(book.decode(data, 8 * bounds[:-1], np.array([30_001, 39_999])), ids)
+
+
 def test_round_trip(spark, small_dir, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = spark.createDataFrame([(-5, None), (10**12, ""), (7, "twice"), (7, "twice"), (None, "no id")], "doc_id long, text string")

@@ -3,7 +3,8 @@
 A token table is a folder with two Parquet tables:
 
 * ``codes``: one row per id that occurs, with the length of its code.  Codes
-  are canonical, so lengths alone determine them, and no code exceeds 16 bits.
+  are canonical, so lengths alone determine them, and no code exceeds 16 bits
+  (or one bit more than numbering the ids takes, if there are over 65,536).
 * ``documents``: the encoded documents in ascending order of doc_id, file by
   file.  ``bits`` holds a document's codes, highest bit first; ``checkpoints``
   holds the bit offset of every 256th id, so blocks decode independently;
@@ -41,7 +42,7 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     if n < 2:
         return np.ones(n, np.int64)
     if n > 1 << longest:
-        raise ValueError(f"{n} ids don't fit codes of {longest} bits")
+        longest = (n - 1).bit_length() + 1
     order = np.argsort(counts, kind="stable")
     leaves = counts[order].astype(np.int64)
     row, is_leaf = leaves, [np.ones(n, bool)]
@@ -67,13 +68,14 @@ class Codebook:
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         order = np.lexsort((ids, lengths))
         ids, lengths = ids[order], lengths[order]
-        span = 1 << (LONGEST_CODE - lengths)
-        codes = (np.cumsum(span) - span) >> (LONGEST_CODE - lengths)
+        self.longest = max(LONGEST_CODE, int(lengths.max(initial=0)))
+        span = 1 << (self.longest - lengths)
+        codes = (np.cumsum(span) - span) >> (self.longest - lengths)
         size = int(ids.max()) + 1 if len(ids) else 1
         self.code, self.length = np.zeros(size, np.int64), np.zeros(size, np.int64)
         self.code[ids], self.length[ids] = codes, lengths
-        self.symbols = np.zeros(1 << LONGEST_CODE, np.uint32)
-        self.steps = np.ones(1 << LONGEST_CODE, np.int64)
+        self.symbols = np.zeros(1 << self.longest, np.uint32)
+        self.steps = np.ones(1 << self.longest, np.int64)
         self.symbols[: span.sum()] = np.repeat(ids, span)
         self.steps[: span.sum()] = np.repeat(lengths, span)
 
@@ -86,11 +88,12 @@ class Codebook:
         counts = np.diff(at)
         within = ends[:-1] - np.repeat(ends[at[:-1]], counts)
         place = within + np.repeat(8 * bounds[:-1], counts)
-        byte, window = place >> 3, self.code[ids] << (24 - length - (place & 7))
+        reach = (self.longest + 14) // 8  # bytes that a code can touch; no two codes share a bit
+        byte, window = place >> 3, self.code[ids] << (8 * reach - length - (place & 7))
         total = int(bounds[-1])
-        out = np.zeros(total + 3)
-        for k in range(3):  # a code touches three bytes at most, and no two codes share a bit
-            out += np.bincount(byte + k, weights=(window >> (16 - 8 * k)) & 255, minlength=total + 3)
+        out = np.zeros(total + reach)
+        for k in range(reach):
+            out += np.bincount(byte + k, weights=(window >> (8 * (reach - 1 - k))) & 255, minlength=total + reach)
         return out[:total].astype(np.uint8), bounds, within
 
     def decode(self, data: np.ndarray, first_bit: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -103,7 +106,7 @@ class Codebook:
         for k in range(int(counts.max(initial=0))):
             live = int(np.searchsorted(-counts_down, -k, side="left"))
             now = place[:live]
-            code = (windows[now >> 3].astype(np.int64) >> (32 - LONGEST_CODE - (now & 7))) & ((1 << LONGEST_CODE) - 1)
+            code = (windows[now >> 3].astype(np.int64) >> (32 - self.longest - (now & 7))) & ((1 << self.longest) - 1)
             out[begins[:live] + k] = self.symbols[code]
             place[:live] += self.steps[code]
         return out
