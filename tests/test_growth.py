@@ -19,3 +19,21 @@ def test_cluster_sums_do_not_depend_on_partitions(spark):
     for run in centroids:
         assert found[0][run][0] == found[1][run][0] and sum(found[0][run][0]) == 3000
         assert found[0][run][2] == found[1][run][2]
+
+
+def test_solver_steps_run_in_few_tasks(spark, monkeypatch):
+    parts = []
+
+    class Watched(training.LogisticRegression):
+        def fit(self, dataset, params=None):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(training, "LogisticRegression", Watched)
+    rows = spark.range(400).select(F.col("id").alias("key"), (F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 3 == 0).cast("int").alias("y"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        training.PenalizedLogisticRegression(inputCols=["x"], labelCol="y", keyCol="key").fit(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts == [1]
