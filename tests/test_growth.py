@@ -37,3 +37,12 @@ def test_solver_steps_run_in_few_tasks(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert parts == [1]
+
+
+def test_export_files_have_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).coalesce(1).select(F.col("id").cast("int").alias("n"), F.lit("two\nlines").alias("text"))
+    csv_export.write_csv_export(rows, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("part-*"))) == 4
+    back = csv_export.read_csv_export(spark, str(tmp_path / "export"))
+    assert sorted(map(tuple, back.collect())) == [(n, "two\nlines") for n in range(35)]

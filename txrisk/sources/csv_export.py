@@ -11,13 +11,16 @@ are not inferred).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import DECIMAL_NUMBER_RE, null_missing_tokens
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 
+# A field may hold line breaks, so a file can't be split: one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -32,6 +35,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("nullValue", "")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -42,25 +46,16 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """Per column: 'int' if every non-null value is an int, 'double' if a number, else 'string'."""
-    aggs = []
-    for c in text.columns:
-        v = F.col(c)
-        aggs += [
-            F.bool_and(F.coalesce(v.rlike(INTEGER_RE), F.lit(True))).alias(f"{c}__int"),
-            F.bool_and(F.coalesce(v.rlike(DECIMAL_NUMBER_RE), F.lit(True))).alias(f"{c}__num"),
-            # An integer too long for any integer type casts to null.
-            F.bool_and(F.coalesce(v.try_cast("int").isNotNull() | ~v.rlike(INTEGER_RE), F.lit(True))).alias(f"{c}__fits"),
-        ]
-    row = text.agg(*aggs).first()
-    types = {}
-    for c in text.columns:
-        if row[f"{c}__int"] is not False and row[f"{c}__fits"] is not False:
-            types[c] = "int"
-        elif row[f"{c}__num"] is not False:
-            types[c] = "double"
-        else:
-            types[c] = "string"
-    return types
+    kinds = ["int", "double", "string"]
+
+    def kind(v: Column) -> Column:
+        """Place in ``kinds`` of the narrowest type that holds the text; null for null."""
+        # An integer too long for the type casts to null.
+        whole = v.rlike(INTEGER_RE) & v.try_cast("int").isNotNull()
+        return F.when(v.rlike(DECIMAL_NUMBER_RE), F.when(whole, 0).otherwise(1)).when(v.isNotNull(), 2)
+
+    widest = text.agg(*[F.max(kind(F.col(c))).alias(c) for c in text.columns]).first()
+    return {c: kinds[widest[c] or 0] for c in text.columns}
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
