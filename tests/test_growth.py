@@ -46,3 +46,14 @@ def test_export_files_have_bounded_length(spark, tmp_path, monkeypatch):
     assert len(list((tmp_path / "export").glob("part-*"))) == 4
     back = csv_export.read_csv_export(spark, str(tmp_path / "export"))
     assert sorted(map(tuple, back.collect())) == [(n, "two\nlines") for n in range(35)]
+
+
+def test_labels_alone_take_few_sums(spark):
+    day = dt.datetime(2023, 1, 5)
+    clean = spark.createDataFrame(
+        [(f"t{n}", f"c{n % 4}", float(n), day, day, 0) for n in range(9)],
+        "TransactionId string, CustomerId string, Value double, TransactionStartTime timestamp_ntz, received_at timestamp_ntz, FraudResult int",
+    )
+    whole, few = (PastCustomers(clean, [dt.datetime(2023, 2, 1)], features=f) for f in (True, False))
+    assert len(few.states.columns) == 5 < len(whole.states.columns)
+    assert sorted(few.rfm.collect()) == sorted(whole.rfm.collect())

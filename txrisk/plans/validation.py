@@ -43,13 +43,15 @@ def monthly_backtest(spark: SparkSession, folder: str, cutoffs: Sequence[dt.date
 class PastCustomers:
     """Customers as they stood at some moments, from one pass over the clean rows.
 
-    Features and labels of a moment use only what was known then.
+    Features and labels of a moment use only what was known then.  Labels alone
+    need few of a customer's sums: without ``features`` the others aren't taken.
     """
 
-    def __init__(self, clean: DataFrame, moments: Iterable[dt.datetime]):
+    def __init__(self, clean: DataFrame, moments: Iterable[dt.datetime], features: bool = True):
         ordered = sorted(set(moments))
         self.number = {m: n for n, m in enumerate(ordered)}
-        self.states = cut_lineage(summary_of(states_at(clean, ordered), MOMENT))
+        states = summary_of(states_at(clean, ordered), MOMENT)
+        self.states = cut_lineage(states if features else states.select(MOMENT, KEY, "last_transaction_time", "transaction_count", "total_amount"))
         snapshots = self.states.groupBy(MOMENT).agg((F.max("last_transaction_time") + F.expr("INTERVAL 24 HOURS")).alias("snapshot"))  # one row per moment
         self.rfm = cut_lineage(self.states.join(F.broadcast(snapshots), MOMENT).select(
             F.col(MOMENT).cast("string").alias("part"), KEY, whole_days(F.col("last_transaction_time"), F.col("snapshot")).alias("Recency"),
@@ -122,7 +124,7 @@ def label_outcomes(clean: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFram
     they arrived.  Both classes have a row for each cutoff with enough
     customers to label.
     """
-    past = PastCustomers(clean, cutoffs)
+    past = PastCustomers(clean, cutoffs, features=False)
     labelled = [c for c in past.number if past.enough(c)]
     schema = "cutoff date, moment int, is_high_risk int"
     classes = clean.sparkSession.createDataFrame([(c.date(), past.number[c], y) for c in labelled for y in (0, 1)], schema)
