@@ -57,3 +57,10 @@ def test_labels_alone_take_few_sums(spark):
     whole, few = (PastCustomers(clean, [dt.datetime(2023, 2, 1)], features=f) for f in (True, False))
     assert len(few.states.columns) == 5 < len(whole.states.columns)
     assert sorted(few.rfm.collect()) == sorted(whole.rfm.collect())
+
+
+def test_bins_are_found_by_halving_the_edges(spark):
+    edges = [0.0, 1.0, 1.0, 2.5, 7.0]
+    values = [-1.0, 0.0, 0.5, 1.0, 2.4, 2.5, 7.0, 9.0]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", profiling.bin_of(F.col("v"), edges)).collect()
+    assert {v: n for v, n in rows} == {v: bisect_right(edges, v) for v in values}

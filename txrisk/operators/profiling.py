@@ -9,9 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.rows import keep_where
 from txrisk.functions.value_counts import quantiles, running_counts
 from txrisk.operators.binning import is_finite
 
@@ -88,18 +89,24 @@ def histogram_edges(a: float, b: float, bins: int) -> list[float]:
     return [a + i * (b - a) / bins for i in range(bins + 1)]
 
 
+def bin_of(value: Column, inner: Sequence[float], first: int = 0) -> Column:
+    """``first`` plus how many of the ascending ``inner`` edges ``value`` has reached, by halving the edges."""
+    if not inner:
+        return F.lit(first)
+    middle = len(inner) // 2
+    return F.when(value < F.lit(inner[middle]), bin_of(value, inner[:middle], first)).otherwise(bin_of(value, inner[middle + 1 :], first + middle + 1))
+
+
 def value_histogram(values: DataFrame, col: str = "v", bins: int = 50) -> DataFrame:
     """Counts in equal-width bins [lower, upper), the last bin closed."""
     spark = values.sparkSession
-    finite = values.filter(is_finite(F.col(col)))
+    finite = keep_where(values.select(col), is_finite(F.col(col)))
     ab = finite.agg(F.min(col).alias("a"), F.max(col).alias("b")).first()
     schema = "bin int, lower double, upper double, count bigint"
     if ab["a"] is None:
         return spark.createDataFrame([], schema)
     edges = histogram_edges(ab["a"], ab["b"], bins)
-    inner = F.array(*[F.lit(e) for e in edges[1:-1]])
-    idx = F.size(F.filter(inner, lambda e: F.col(col) >= e)).cast("int")
-    counts = finite.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = finite.groupBy(bin_of(F.col(col), edges[1:-1]).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     frame = spark.createDataFrame([(i, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double")
     return frame.join(F.broadcast(counts), "bin", "left").select(
         "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
