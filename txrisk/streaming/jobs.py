@@ -37,7 +37,8 @@ def _per_batch_writer(outputs):
     """foreachBatch sink writing each named output to <path>/batch_id=<id>."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(outputs) > 1:
+            batch.persist()
         try:
             for path, make in outputs:
                 make(batch).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
