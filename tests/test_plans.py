@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from txrisk.plans import activity, customers, encoding, exploration, serving, transactions
@@ -36,6 +38,8 @@ def test_no_python_in_plans(spark, small_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = _plan(customers.customer_aggregates(spark, small_dir))
+def test_scan_reads_only_needed_columns(spark, small_dir, tmp_path):
+    # An export of its own, for which no job has written a clean table.
+    shutil.copy(f"{small_dir}/txn_log.parquet", tmp_path)
+    plan = _plan(customers.customer_aggregates(spark, str(tmp_path)))
     assert "ReadSchema: struct<TransactionId:string,CustomerId:string,Value:string,TransactionStartTime:string>" in plan
