@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.parsing import parse_number
 from txrisk.operators import profiling
 from txrisk.schema import TXN_COLUMNS, TXN_LOG_SCHEMA
+from txrisk.session import cut_lineage
 from txrisk.sources.tables import read_txn_log
 
 NUMERIC_COLUMNS = ["Amount", "Value", "CountryCode", "PricingStrategy", "FraudResult"]
@@ -116,8 +117,15 @@ def approx_describe_numeric(spark: SparkSession, folder: str, accuracy: int = 10
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """First rows in arrival order (ties by id, then every column, nulls last)."""
+    """First rows in arrival order (ties by id, then every column, nulls last).
+
+    The times alone tell by when these rows had arrived; of later rows no other
+    column is compared.
+    """
     raw = read_txn_log(spark, folder)
+    earliest = [r[0] for r in raw.select("received_at").filter(F.col("received_at").isNotNull()).orderBy("received_at").limit(n).collect()]
+    if n and len(earliest) == n:
+        raw = raw.filter(F.col("received_at") <= F.lit(earliest[-1]).cast("timestamp_ntz"))
     order = [F.col("received_at").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in TXN_COLUMNS if c != "received_at"
     ]
@@ -127,16 +135,16 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("ordinal"), *TXN_COLUMNS)
 
 
-def _values(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).select(F.col("Value").alias("v"), "FraudResult")
+def _values(parsed: DataFrame) -> DataFrame:
+    return parsed.select(F.col("Value").alias("v"), "FraudResult")
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.value_histogram(_values(spark, folder))
+    return profiling.value_histogram(_values(_parsed(spark, folder)))
 
 
 def value_density(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.value_density(_values(spark, folder))
+    return profiling.value_density(_values(_parsed(spark, folder)))
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,24 +156,27 @@ def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.box_stats(_values(spark, folder), "FraudResult")
+    return profiling.box_stats(_values(_parsed(spark, folder)), "FraudResult")
 
 
 def explore_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The whole exploration notebook as one long table of (section, item, value).
 
     Each section is one of the profiling jobs above; their rows are flattened
-    to text so that they fit one schema and can be read as a report.
+    to text so that they fit one schema and can be read as a report.  The
+    numbers are parsed once for all sections that need them.
     """
+    numbers = cut_lineage(_parsed(spark, folder).select(*NUMERIC_COLUMNS))
+    values = _values(numbers)
     sections = {
         "column_profile": column_profile(spark, folder),
-        "describe_numeric": describe_numeric(spark, folder),
+        "describe_numeric": profiling.describe(profiling.numeric_long(numbers, NUMERIC_COLUMNS), NUMERIC_COLUMNS),
         "preview_rows": preview_rows(spark, folder),
-        "value_histogram": value_histogram(spark, folder),
-        "value_density": value_density(spark, folder),
+        "value_histogram": profiling.value_histogram(values),
+        "value_density": profiling.value_density(values),
         "category_counts": category_counts(spark, folder),
         "channel_counts": channel_counts(spark, folder),
-        "box_stats": box_stats(spark, folder),
+        "box_stats": profiling.box_stats(values, "FraudResult"),
     }
     out = None
     for name, df in sections.items():
