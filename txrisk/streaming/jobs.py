@@ -90,14 +90,16 @@ def txn_hourly_counts_stream(
 
 
 def _score_outputs(model: scoring.RegisteredModel):
+    """The scores and the rejections of a batch of requests whose bodies are parsed."""
+
     def scores(batch: DataFrame) -> DataFrame:
-        valid = keep_where(with_request_fields(batch), F.size("reasons") == 0)
+        valid = keep_where(batch, F.size("reasons") == 0)
         return scoring.score(
             valid.select("request_id", "received_at", *WOE_FEATURES), model, ["request_id", "received_at"]
         )
 
     def rejected(batch: DataFrame) -> DataFrame:
-        return keep_where(with_request_fields(batch), F.size("reasons") > 0).select(
+        return keep_where(batch, F.size("reasons") > 0).select(
             "request_id", "received_at", "source", "body", "reasons"
         )
 
@@ -114,7 +116,7 @@ def score_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Scores arriving requests with a model resolved once, before the stream starts."""
-    requests = read_stream(spark, landing, SCORE_REQUESTS_SCHEMA, max_files)
+    requests = with_request_fields(read_stream(spark, landing, SCORE_REQUESTS_SCHEMA, max_files))
     scores, rejected = _score_outputs(model)
     sink = _per_batch_writer([(f"{out}/scores", scores), (f"{out}/rejected", rejected)])
     return _start(requests, sink, checkpoint, available_now=available_now)
