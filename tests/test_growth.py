@@ -7,8 +7,9 @@ from bisect import bisect_right
 
 from pyspark.sql import functions as F
 
-from txrisk.operators import profiling, segmentation, training
+from txrisk.operators import history, profiling, segmentation, training
 from txrisk.plans.validation import PastCustomers
+from txrisk.session import cut_lineage
 from txrisk.sources import csv_export
 
 
@@ -64,3 +65,26 @@ def test_bins_are_found_by_halving_the_edges(spark):
     values = [-1.0, 0.0, 0.5, 1.0, 2.4, 2.5, 7.0, 9.0]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", profiling.bin_of(F.col("v"), edges)).collect()
     assert {v: n for v, n in rows} == {v: bisect_right(edges, v) for v in values}
+
+
+def test_states_at_requests_keep_requests_and_not_transactions(spark, monkeypatch):
+    kept = []
+
+    def watched(df):
+        kept.append(df.count())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(history, "cut_lineage", watched)
+    monkeypatch.setattr(history, "MANY_REQUESTS", 3)
+    at = lambda minutes: dt.datetime(2023, 1, 5) + dt.timedelta(minutes=minutes)
+    bought = [(f"{c}{n}", c, float(n), at(70 * n), at(70 * n)) for c in "abc" for n in range(1, 41)]
+    bought += [("a41", "a", 41.0, at(700.2), at(700.2)), ("a42", "a", 42.0, at(700.6), at(700.6))]
+    # "a" has many requests: at the time of a transaction, twice at once, within one minute and after the last transaction.
+    asked = [("a", m) for m in (69, 70, 700, 700, 700.3, 700.5, 5000)] + [("b", 70), ("b", 1399), ("c", 1), ("d", 100), (None, 100)]
+    clean = spark.createDataFrame(bought, "TransactionId string, CustomerId string, Value double, TransactionStartTime timestamp_ntz, received_at timestamp_ntz")
+    requests = spark.createDataFrame([(n, c, at(m)) for n, (c, m) in enumerate(asked)], "id int, customer string, received_at timestamp_ntz")
+    got = {r.id: (r.n_rows, int(r.units)) for r in history.states_at_requests(clean, requests, "customer", ["id"]).collect()}
+    known = {n: [value for _, owner, value, _, received in bought if owner == c and received <= at(m)] for n, (c, m) in enumerate(asked)}
+    assert got == {n: (len(values), int(sum(values)) * 1_000_000) for n, values in known.items() if values}
+    # Besides the requests, only the minutes of the customer with many of them.
+    assert max(kept) <= len(asked) + 40

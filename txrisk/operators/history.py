@@ -19,6 +19,9 @@ from txrisk.session import cut_lineage
 
 MOMENT = "moment"
 DAY = "day"
+#: Customers with more requests than this are dealt out by minutes; the others have one slice, ``WHOLE``.
+MANY_REQUESTS = 100
+WHOLE = -1
 
 
 def states_at(clean: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
@@ -48,31 +51,36 @@ def states_by_day(clean: DataFrame) -> DataFrame:
 def states_at_requests(clean: DataFrame, requests: DataFrame, customer: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each request with its customer's state over the rows received by then.
 
-    Requests of customers without such a row are left out.  Transactions and
-    requests are put in order within each customer's hour only, and the totals
-    of whole hours are added up per customer, so that a customer with a large
-    share of all rows is spread over as many tasks as there are hours.
+    Requests of customers without such a row are left out.  Each transaction
+    finds its customer's next request and is added up there, so only requests
+    are put in order.  Customers with many requests are dealt out by minutes:
+    a transaction then looks no further than its own minute, and the totals of
+    whole minutes are added up afterwards.
     """
-    hour = F.date_trunc("hour", F.col("received_at"))
-    nothing = {name: F.lit(None).cast(kind) for name, kind in (("TransactionId", "string"), ("Value", "double"), ("TransactionStartTime", "timestamp_ntz"))}
-    asked = requests.filter(F.col(customer).isNotNull()).select(
-        F.col(customer).alias(KEY), "received_at", *[c.alias(name) for name, c in nothing.items()], F.struct(*columns).alias("request")
-    )
-    # Only customers that are asked about matter.
-    rows = clean.select(KEY, "received_at", *nothing).join(asked.select(KEY).distinct(), KEY, "left_semi")
-    both = rows.withColumn("request", F.lit(None).cast(asked.schema["request"].dataType)).unionByName(asked).withColumn("hour", hour)
-    parts = both.repartition(KEY, "hour").select(
-        KEY, "hour", "received_at", "request", *[F.when(F.col("request").isNull(), F.coalesce(c, F.lit(0).cast(SUMS[name]))).otherwise(F.lit(0)).alias(name) for name, c in contributions().items()]
-    )
-    asks = F.col("request").isNotNull()
-    order = Window.partitionBy(KEY, "hour").orderBy("received_at", "asks")
+    asked = cut_lineage(requests.filter(F.col(customer).isNotNull()).select(F.col(customer).alias(KEY), F.col("received_at").alias(MOMENT), F.struct(*columns).alias("request")))
+    # Few customers: at most one for every MANY_REQUESTS requests.
+    busy = F.broadcast(asked.groupBy(KEY).count().filter(F.col("count") > MANY_REQUESTS).select(KEY, F.lit(True).alias("busy")))
+    asked, rows = (_with_slice(df.join(busy, KEY, "left"), time) for df, time in ((asked, MOMENT), (clean, "received_at")))
+    moments = asked.groupBy(KEY, "slice").agg(F.collect_set(MOMENT).alias("moments"))
+    later = F.filter("moments", lambda moment: moment >= F.col("received_at"))
+    known = rows.join(moments, [KEY, "slice"], "left").withColumn(MOMENT, F.array_min(later)).filter(F.col(MOMENT).isNotNull() | F.col("busy"))
+    steps = known.groupBy(KEY, "slice", MOMENT).agg(*added(contributions()))
+    order = Window.partitionBy(KEY, "slice").orderBy(F.col(MOMENT).asc_nulls_last(), F.col("request").isNotNull())
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = cut_lineage(
-        parts.withColumn("asks", asks).select(KEY, "hour", "request", "asks", *added(over=so_far), F.lead(F.lit(1)).over(order).isNull().alias("last"))
-        .filter(F.col("asks") | F.col("last"))
+        steps.unionByName(asked.drop("busy"), allowMissingColumns=True)
+        .select(KEY, "slice", "request", *added(over=so_far), F.lead(F.lit(1)).over(order).isNull().alias("last"))
+        .filter(F.col("request").isNotNull() | (F.col("last") & (F.col("slice") != WHOLE)))
     )
-    # One row per customer and hour: the total of all earlier hours.
-    earlier = Window.partitionBy(KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = running.filter("last").select(KEY, "hour", *added(over=earlier)).withColumnsRenamed({name: f"before_{name}" for name in SUMS})
-    sums = [(F.col(name) + F.coalesce(f"before_{name}", F.lit(0))).cast(kind).alias(name) for name, kind in SUMS.items()]
-    return running.filter("asks").join(before, [KEY, "hour"]).select(KEY, "request.*", *sums).filter(F.col("n_rows") > 0)
+    # One row per minute of a customer with many requests: the total of all earlier minutes.
+    earlier = Window.partitionBy(KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = running.filter(F.col("last") & (F.col("slice") != WHOLE)).select(KEY, "slice", *added(over=earlier)).withColumnsRenamed({name: f"before_{name}" for name in SUMS})
+    sums = [(F.coalesce(name, F.lit(0)) + F.coalesce(f"before_{name}", F.lit(0))).cast(kind).alias(name) for name, kind in SUMS.items()]
+    return running.filter(F.col("request").isNotNull()).join(before, [KEY, "slice"], "left").select(KEY, "request.*", *sums).filter(F.col("n_rows") > 0)
+
+
+def _with_slice(rows: DataFrame, time: str) -> DataFrame:
+    """Adds the ``slice`` of a row: its minute if the customer is ``busy``, else the same for all."""
+    # From the parts of the wall clock, so that no time zone can change the order.
+    minute = (F.unix_date(F.to_date(time)) * 24 + F.hour(time)) * 60 + F.minute(time)
+    return rows.withColumn("slice", F.when(F.col("busy"), minute).otherwise(F.lit(WHOLE)))

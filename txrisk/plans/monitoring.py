@@ -64,7 +64,9 @@ def audit_requests(requests: DataFrame, clean: DataFrame, encoder: WoeEncoderMod
     sent = {name: f"sent_{name}" for name in WOE_FEATURES}
     asked = ["request_id", "source", "customer_ref", "sent_probability", *sent.values()]
     states = states_at_requests(clean, valid.withColumnsRenamed(sent), "customer_ref", asked)
-    expected = states.select(*asked, *[filled(column).alias(name) for name, column in feature_columns().items()])
+    # Filling in refers to a feature three times, so each is computed before.
+    found = states.select(*asked, *[column.alias(name) for name, column in feature_columns().items()])
+    expected = found.select(*asked, *[filled(F.col(name)).alias(name) for name in feature_columns()])
     gaps = [
         F.struct((-F.abs(F.col(name) - F.col(sent[name]))).alias("closeness"), F.lit(place).alias("place"), F.lit(name).alias("feature"))
         for place, name in enumerate(WOE_FEATURES)
