@@ -43,3 +43,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/txn_log.parquet", tmp_path)
     plan = _plan(customers.customer_aggregates(spark, str(tmp_path)))
     assert "ReadSchema: struct<TransactionId:string,CustomerId:string,Value:string,TransactionStartTime:string>" in plan
+
+
+def test_request_bodies_are_parsed_once(spark, small_dir):
+    assert _plan(serving.validate_features(spark, small_dir)).count("from_json(") == 1

@@ -71,3 +71,11 @@ def test_audit_equals_features_of_the_rows_received_by_then(spark, small_dir):
         assert got[request_id].largest_gap == pytest.approx(max(gaps))
         assert got[request_id].worst_feature == WOE_FEATURES[gaps.index(max(gaps))]
         assert got[request_id].class_differs == ((got[request_id].sent_probability >= 0.5) != (got[request_id].expected_probability >= 0.5))
+
+
+def test_audit_reads_the_transactions_once(spark, small_dir, monkeypatch):
+    reads = []
+    for module in (customers, monitoring):
+        monkeypatch.setattr(module, "load_clean", lambda *args: reads.append(args) or load_clean(*args))
+    assert monitoring.request_feature_audit(spark, small_dir).count() > 0
+    assert len(reads) == 1

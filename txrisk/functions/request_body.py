@@ -14,7 +14,7 @@ to repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import DECIMAL_NUMBER_RE, strip_ws
@@ -24,28 +24,26 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 MALFORMED = "body:malformed"
 
 
-def body_map(body: Column) -> Column:
-    """The fields of a body that is one JSON object and nothing else; null for any other text.
+def with_body_map(df: DataFrame, body: str, name: str) -> DataFrame:
+    """Adds the fields of a body that is one JSON object and nothing else; null for any other text.
 
     The parser ignores what follows the first value.  Inside an array it can't:
     further text is malformed there, and a further object a second element.
     """
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", options)
-    return F.when(F.size(values) == 1, values[0])
+    parsed = df.withColumn(name, F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>", options))
+    # A projection of its own: in one with the parser, the text would be parsed for the size and again for the object.
+    return parsed.withColumn(name, F.when(F.size(name) == 1, F.col(name)[0]))
 
 
 def with_request_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds the six features, ``parse_error`` and ``reasons`` (empty when valid)."""
     n = range(len(WOE_FEATURES))
-    out = df.withColumn("_bm", body_map(F.col(body)))
+    out = with_body_map(df, body, "_bm")
     out = out.withColumns({f"_v{i}": F.element_at(F.col("_bm"), F.lit(WOE_FEATURES[i])) for i in n})
-    out = out.withColumns(
-        {
-            **{f"_k{i}": F.schema_of_variant(F.col(f"_v{i}")) for i in n},
-            **{f"_t{i}": strip_ws(F.try_variant_get(F.col(f"_v{i}"), "$", "string")) for i in n},
-        }
-    )
+    out = out.withColumns({f"_k{i}": F.schema_of_variant(F.col(f"_v{i}")) for i in n})
+    # Only strings are needed as text, and casting a variant is slow.
+    out = out.withColumns({f"_t{i}": F.when(F.col(f"_k{i}") == "STRING", strip_ws(F.try_variant_get(F.col(f"_v{i}"), "$", "string"))) for i in n})
     cols = {}
     for i in n:
         kind, text, v = F.col(f"_k{i}"), F.col(f"_t{i}"), F.col(f"_v{i}")

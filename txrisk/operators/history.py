@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.state import LATEST, SUMS, added, contributions, customer_state, merge_states
+from txrisk.operators.state import LATEST, SUMS, added, customer_state, merge_states
 from txrisk.schema import KEY
 from txrisk.session import cut_lineage
 
@@ -48,35 +48,52 @@ def states_by_day(clean: DataFrame) -> DataFrame:
     return days.select(KEY, DAY, *added(over=so_far))
 
 
-def states_at_requests(clean: DataFrame, requests: DataFrame, customer: str, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of each request with its customer's state over the rows received by then.
+def split_at_requests(clean: DataFrame, requests: DataFrame, customer: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The requests that name a customer, and what each customer's rows add up to between them.
 
-    Requests of customers without such a row are left out.  Each transaction
-    finds its customer's next request and is added up there, so only requests
-    are put in order.  Customers with many requests are dealt out by minutes:
-    a transaction then looks no further than its own minute, and the totals of
-    whole minutes are added up afterwards.
+    Each transaction finds its customer's next request and is added up there,
+    or after the last one.  A customer's steps make up the state of all their
+    rows, so one pass over the transactions is enough for both.  Customers with
+    many requests are dealt out by minutes: a transaction then looks no further
+    than its own minute.
     """
     asked = cut_lineage(requests.filter(F.col(customer).isNotNull()).select(F.col(customer).alias(KEY), F.col("received_at").alias(MOMENT), F.struct(*columns).alias("request")))
     # Few customers: at most one for every MANY_REQUESTS requests.
     busy = F.broadcast(asked.groupBy(KEY).count().filter(F.col("count") > MANY_REQUESTS).select(KEY, F.lit(True).alias("busy")))
-    asked, rows = (_with_slice(df.join(busy, KEY, "left"), time) for df, time in ((asked, MOMENT), (clean, "received_at")))
-    moments = asked.groupBy(KEY, "slice").agg(F.collect_set(MOMENT).alias("moments"))
+    asked, rows = (_with_slice(df.join(busy, KEY, "left"), time).drop("busy") for df, time in ((asked, MOMENT), (clean, "received_at")))
+    # The moments of a slice are few, so they are looked up without sorting the transactions.
+    moments = asked.groupBy(KEY, "slice").agg(F.collect_set(MOMENT).alias("moments")).hint("shuffle_hash")
     later = F.filter("moments", lambda moment: moment >= F.col("received_at"))
-    known = rows.join(moments, [KEY, "slice"], "left").withColumn(MOMENT, F.array_min(later)).filter(F.col(MOMENT).isNotNull() | F.col("busy"))
-    steps = known.groupBy(KEY, "slice", MOMENT).agg(*added(contributions()))
+    known = rows.join(moments, [KEY, "slice"], "left").withColumn(MOMENT, F.array_min(later))
+    return asked, cut_lineage(customer_state(known.drop("FraudResult"), ("slice", MOMENT)))
+
+
+def add_up_to_requests(asked: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each request with its customer's state over the rows received by then, from :func:`split_at_requests`.
+
+    Requests of customers without such a row are left out.  Only requests and
+    steps are put in order; the totals of whole minutes are added up afterwards.
+    """
+    whole = F.col("slice") == WHOLE
     order = Window.partitionBy(KEY, "slice").orderBy(F.col(MOMENT).asc_nulls_last(), F.col("request").isNotNull())
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = cut_lineage(
-        steps.unionByName(asked.drop("busy"), allowMissingColumns=True)
+        steps.drop(*LATEST).filter(F.col(MOMENT).isNotNull() | ~whole).unionByName(asked, allowMissingColumns=True)
         .select(KEY, "slice", "request", *added(over=so_far), F.lead(F.lit(1)).over(order).isNull().alias("last"))
-        .filter(F.col("request").isNotNull() | (F.col("last") & (F.col("slice") != WHOLE)))
+        .filter(F.col("request").isNotNull() | (F.col("last") & ~whole))
     )
     # One row per minute of a customer with many requests: the total of all earlier minutes.
     earlier = Window.partitionBy(KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = running.filter(F.col("last") & (F.col("slice") != WHOLE)).select(KEY, "slice", *added(over=earlier)).withColumnsRenamed({name: f"before_{name}" for name in SUMS})
+    before = running.filter(F.col("last") & ~whole).select(KEY, "slice", *added(over=earlier)).withColumnsRenamed({name: f"before_{name}" for name in SUMS})
     sums = [(F.coalesce(name, F.lit(0)) + F.coalesce(f"before_{name}", F.lit(0))).cast(kind).alias(name) for name, kind in SUMS.items()]
-    return running.filter(F.col("request").isNotNull()).join(before, [KEY, "slice"], "left").select(KEY, "request.*", *sums).filter(F.col("n_rows") > 0)
+    found = running.filter(F.col("request").isNotNull())
+    by_minute = found.filter(~whole).join(before, [KEY, "slice"], "left").select(KEY, "request.*", *sums)
+    return found.filter(whole).select(KEY, "request.*", *SUMS).unionByName(by_minute).filter(F.col("n_rows") > 0)
+
+
+def states_at_requests(clean: DataFrame, requests: DataFrame, customer: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each request with its customer's state over the rows received by then."""
+    return add_up_to_requests(*split_at_requests(clean, requests, customer, columns))
 
 
 def _with_slice(rows: DataFrame, time: str) -> DataFrame:

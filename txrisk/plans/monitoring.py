@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from txrisk.functions.request_body import with_request_fields
 from txrisk.functions.rows import keep_where
 from txrisk.operators import drift, scoring
-from txrisk.operators.history import states_at_requests
-from txrisk.operators.state import feature_columns
-from txrisk.operators.woe import WoeEncoderModel
+from txrisk.operators.features import summary_of, with_rfm
+from txrisk.operators.history import add_up_to_requests, split_at_requests
+from txrisk.operators.state import feature_columns, merge_states
+from txrisk.plans.customers import label_table
 from txrisk.plans.encoding import filled, run_design
 from txrisk.plans.serving import dedupe_score_requests
 from txrisk.plans.transactions import load_clean
 from txrisk.schema import FEATURES, KEY, LABEL, WOE_FEATURES
+from txrisk.session import cut_lineage
 from txrisk.sources.tables import read_model_versions
 
 
@@ -46,26 +48,24 @@ def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_feature_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The encoded features that callers send against those the customer's transactions gave at that time."""
-    model = scoring.resolve_model(read_model_versions(spark, folder))
-    encoder = run_design(spark, folder).encoder.with_mode("fitted")
-    return audit_requests(dedupe_score_requests(spark, folder), load_clean(spark, folder), encoder, model)
-
-
-def audit_requests(requests: DataFrame, clean: DataFrame, encoder: WoeEncoderModel, model: scoring.RegisteredModel) -> DataFrame:
-    """One row per valid request that names a customer known by then.
+    """The encoded features that callers send against those the customer's transactions gave at that time.
 
-    The expected features come from the customer's clean rows received up to
-    the request.  ``worst_feature`` is the one furthest from what was sent,
-    the first in model order on a tie.
+    One row per valid request that names a customer known by then.  The
+    expected features come from the customer's clean rows received up to the
+    request, the encoder from all clean rows; both add up the same steps.
+    ``worst_feature`` is the one furthest from what was sent, the first in
+    model order on a tie.
     """
-    checked = with_request_fields(requests)
+    model = scoring.resolve_model(read_model_versions(spark, folder))
+    checked = with_request_fields(dedupe_score_requests(spark, folder))
     valid = keep_where(checked, F.size("reasons") == 0).withColumn("sent_probability", scoring.probability(model))
     sent = {name: f"sent_{name}" for name in WOE_FEATURES}
     asked = ["request_id", "source", "customer_ref", "sent_probability", *sent.values()]
-    states = states_at_requests(clean, valid.withColumnsRenamed(sent), "customer_ref", asked)
+    requests, steps = split_at_requests(load_clean(spark, folder), valid.withColumnsRenamed(sent), "customer_ref", asked)
+    customers = cut_lineage(with_rfm(summary_of(merge_states(steps))))
+    encoder = run_design(spark, folder, labels=label_table(customers)).encoder.with_mode("fitted")
     # Filling in refers to a feature three times, so each is computed before.
-    found = states.select(*asked, *[column.alias(name) for name, column in feature_columns().items()])
+    found = add_up_to_requests(requests, steps).select(*asked, *[column.alias(name) for name, column in feature_columns().items()])
     expected = found.select(*asked, *[filled(F.col(name)).alias(name) for name in feature_columns()])
     gaps = [
         F.struct((-F.abs(F.col(name) - F.col(sent[name]))).alias("closeness"), F.lit(place).alias("place"), F.lit(name).alias("feature"))
